@@ -1,0 +1,12 @@
+import pytest
+
+from tidemark.oracle import reference_sql
+from tidemark.plans import state
+from tests.compare import assert_same
+
+
+@pytest.mark.parametrize("name", ["current_state"])
+def test_matches_reference_sql(spark, sf001, sf01, name):
+    for root in (sf001, sf01):
+        n = assert_same(getattr(state, name)(spark, root), root, reference_sql(name))
+        assert n > 0
