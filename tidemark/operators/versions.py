@@ -63,7 +63,8 @@ def latest_per_key(versions: DataFrame, key: str | Sequence[str], order: Sequenc
 
 def consolidate(export: DataFrame, changes: DataFrame, mode: str = "update_only",
                 as_of: Column | None = None, keep_deletes: bool = False,
-                payload: Sequence[str] = PAYLOAD, key: str = KEY) -> DataFrame:
+                payload: Sequence[str] = PAYLOAD, key: str = KEY,
+                with_exported: bool = False) -> DataFrame:
     """Current row of every key after applying the changes to the export.
 
     ``update_only``: only op 'U' for keys present in the export applies.
@@ -72,15 +73,16 @@ def consolidate(export: DataFrame, changes: DataFrame, mode: str = "update_only"
     ``inserts``: like upsert but deletes are ignored.
     ``as_of`` keeps only changes whose file time is at or before it.
 
-    Returns key, payload, source_file, byte_offset (null for export rows), and
-    ``op`` / ``file_time`` when ``keep_deletes`` is set.
+    Returns key, payload, source_file, byte_offset (null for export rows),
+    ``op`` / ``file_time`` when ``keep_deletes`` is set and ``exported`` when
+    ``with_exported`` is set.
     """
     ops = {"update_only": ("U",), "upsert": VALID_OPS, "inserts": ("I", "U")}[mode]
     ch = change_versions(changes, ops, payload, key)
     if as_of is not None:
         ch = ch.where(F.col("file_time") <= as_of)
     versions = export_versions(export, payload, key).unionByName(ch)
-    extra = {"_exported": F.max(F.col("_src") == 0)} if mode == "update_only" else {}
+    extra = {"_exported": F.max(F.col("_src") == 0)}
     state = latest_per_key(versions, key, VERSION_ORDER, [*payload, "op"], extra)
     if mode == "update_only":
         state = state.where("_exported")
@@ -89,4 +91,6 @@ def consolidate(export: DataFrame, changes: DataFrame, mode: str = "update_only"
     cols = [key, *payload, "source_file", "byte_offset"]
     if keep_deletes:
         cols += ["op", "file_time"]
+    if with_exported:
+        cols.append(F.col("_exported").alias("exported"))
     return state.select(*cols)
