@@ -12,13 +12,15 @@ import duckdb
 import pandas as pd
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[:-len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -54,8 +56,11 @@ def _norm(v):
     return v
 
 
-def rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in pdf[columns].itertuples(index=False, name=None)]
+def rows(result: tuple[list[str], list[tuple]], columns: list[str]) -> list[tuple]:
+    names, data = result
+    assert sorted(names) == sorted(columns), f"columns {names} != {columns}"
+    idx = [names.index(c) for c in columns]
+    out = [tuple(_norm(r[i]) for i in idx) for r in data]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

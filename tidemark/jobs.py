@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import changes, state
+from tidemark.plans import changes, history, state
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -30,4 +30,10 @@ JOBS: dict[str, Job] = {
     "versions_per_key": changes.versions_per_key,
     "key_lifecycle": changes.key_lifecycle,
     "lookup_by_key": changes.lookup_by_key,
+    "sequence_changes": history.sequence_changes,
+    "order_across_files": history.order_across_files,
+    "change_history": history.change_history,
+    "changed_columns": history.changed_columns,
+    "noop_updates": history.noop_updates,
+    "late_changes": history.late_changes,
 }
