@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import changes, history, state
+from tidemark.plans import changes, history, monitoring, state
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,4 +36,14 @@ JOBS: dict[str, Job] = {
     "changed_columns": history.changed_columns,
     "noop_updates": history.noop_updates,
     "late_changes": history.late_changes,
+    "change_volume_by_day": monitoring.change_volume_by_day,
+    "top_changed_keys": monitoring.top_changed_keys,
+    "approx_hot_keys": monitoring.approx_hot_keys,
+    "approx_changed_keys_per_day": monitoring.approx_changed_keys_per_day,
+    "change_lag_percentiles": monitoring.change_lag_percentiles,
+    "schema_drift_report": monitoring.schema_drift_report,
+    "column_null_profile": monitoring.column_null_profile,
+    "validate_full_export": monitoring.validate_full_export,
+    "bookmark_audit": monitoring.bookmark_audit,
+    "resume_after_stop": monitoring.resume_after_stop,
 }
