@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import changes, history, monitoring, state
+from tidemark.plans import changes, history, monitoring, state, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,4 +46,15 @@ JOBS: dict[str, Job] = {
     "validate_full_export": monitoring.validate_full_export,
     "bookmark_audit": monitoring.bookmark_audit,
     "resume_after_stop": monitoring.resume_after_stop,
+    "list_files": store.list_files,
+    "filter_paths": store.filter_paths,
+    "partition_from_path": store.partition_from_path,
+    "epoch_seconds": store.epoch_seconds,
+    "latest_by_mtime": store.latest_by_mtime,
+    "superseded_versions": store.superseded_versions,
+    "group_versions": store.group_versions,
+    "reclaimable_storage": store.reclaimable_storage,
+    "orphan_key_folders": store.orphan_key_folders,
+    "compact_files": store.compact_files,
+    "purge_superseded": store.purge_superseded,
 }
