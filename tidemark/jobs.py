@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import changes, history, monitoring, state, store
+from tidemark.plans import changes, history, monitoring, staff, state, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -57,4 +57,10 @@ JOBS: dict[str, Job] = {
     "orphan_key_folders": store.orphan_key_folders,
     "compact_files": store.compact_files,
     "purge_superseded": store.purge_superseded,
+    "parse_staff_changes": staff.parse_staff_changes,
+    "apply_mapping": staff.apply_mapping,
+    "staff_current_state": staff.staff_current_state,
+    "staff_change_history": staff.staff_change_history,
+    "department_headcount": staff.department_headcount,
+    "reporting_chain_depth": staff.reporting_chain_depth,
 }
