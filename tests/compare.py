@@ -46,6 +46,8 @@ def _norm(v):
         return round(v, 9)
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     try:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import changes, history, monitoring, staff, state, store
+from tidemark.plans import changes, history, monitoring, staff, state, storage, store
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,4 +63,15 @@ JOBS: dict[str, Job] = {
     "staff_change_history": staff.staff_change_history,
     "department_headcount": staff.department_headcount,
     "reporting_chain_depth": staff.reporting_chain_depth,
+    "scan_full_load": storage.scan_full_load,
+    "scan_change_files": storage.scan_change_files,
+    "scan_partition_pruned": storage.scan_partition_pruned,
+    "date_partitions": storage.date_partitions,
+    "sequence_log": storage.sequence_log,
+    "write_sequenced_csv": storage.write_sequenced_csv,
+    "write_columnar": storage.write_columnar,
+    "write_partitioned": storage.write_partitioned,
+    "drop_null_fields": storage.drop_null_fields,
+    "load_snapshot": storage.load_snapshot,
+    "resolve_choice": storage.resolve_choice,
 }
