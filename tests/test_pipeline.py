@@ -1,0 +1,29 @@
+"""Snapshots switch atomically and replays add nothing (small rows built here)."""
+
+from tidemark.plans import pipeline as P
+
+
+def test_publish_keeps_previous_snapshot_readable(spark, tmp_path):
+    root = str(tmp_path / "snapshots")
+    first = P.publish(spark.createDataFrame([(1, "a")], "id int, v string"), root)
+    reader = spark.read.parquet(P.current_snapshot(root))
+    second = P.publish(spark.createDataFrame([(1, "b"), (2, "c")], "id int, v string"), root)
+    assert first != second and P.current_snapshot(root) == second
+    assert [tuple(r) for r in reader.collect()] == [(1, "a")]
+    assert sorted(tuple(r) for r in P.read_published(spark, root).collect()) == [(1, "b"), (2, "c")]
+
+
+def test_append_new_lines_skips_stored_lines(spark, tmp_path):
+    root = str(tmp_path / "versions")
+    cols = ", ".join(f"{c} string" for c in ["account_id", "email", "meter_id", "full_name", "phone",
+                                              "opened_on", "tariff", "credit_limit", "attrs"])
+    schema = f"{cols}, new_id bigint, source_file string, byte_offset bigint, commit_ts timestamp"
+    row = ["K1"] + [None] * 8
+    batch = spark.createDataFrame([(*row, 0, "cdc/2024/03/01/a.csv", 0, None),
+                                   (*row, 1, "cdc/2024/03/01/a.csv", 10, None)], schema)
+    assert P.append_new_lines(root, batch, "r1") == 2
+    assert P.append_new_lines(root, batch, "r2") == 0
+    assert P.read_versions(spark, root).count() == 2
+    # Rerunning a run replaces only its own partition.
+    assert P.append_run(batch.limit(1), root, "r1") == 1
+    assert P.read_versions(spark, root).count() == 1

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import changes, history, monitoring, staff, state, storage, store
+from tidemark.plans import (changes, history, monitoring, pipeline, staff, state, storage,
+                            store)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +75,11 @@ JOBS: dict[str, Job] = {
     "drop_null_fields": storage.drop_null_fields,
     "load_snapshot": storage.load_snapshot,
     "resolve_choice": storage.resolve_choice,
+    "append_versions": pipeline.append_versions,
+    "apply_updates": pipeline.apply_updates,
+    "publish_snapshot": pipeline.publish_snapshot,
+    "merge_day_into_snapshot": pipeline.merge_day_into_snapshot,
+    "replay_idempotent": pipeline.replay_idempotent,
+    "export_changes": pipeline.export_changes,
+    "daily_cdc_run": pipeline.daily_cdc_run,
 }

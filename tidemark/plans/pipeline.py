@@ -1,0 +1,372 @@
+"""The apply side of the pipeline: versions, daily runs, snapshots, replays.
+
+Storage layout under one workspace folder (shared storage on a cluster):
+
+* ``sequenced/`` — the sequenced change log, header CSV partitioned by
+  year/month/day; a day's run overwrites only its own partitions;
+* ``versions/`` — the versioned accounts table, Parquet partitioned by
+  ``run``: the export seeded as run ``base``, every later run appends its
+  accepted updates as a new ``run`` partition in one write, so rerunning a
+  run replaces exactly its own rows;
+* ``snapshots/`` — published current states, each in a new folder; the
+  ``_CURRENT`` pointer names the live one and is switched only after the
+  snapshot is fully written, so readers never see a partial table and a
+  reader of an older snapshot keeps reading it;
+* ``bookmarks/`` — the change files each job committed, per run.
+
+Nothing here deletes data: superseded versions and snapshots are left for
+the store's retention rules, and compaction reads only the newest version
+per key.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.paths import file_time, folder_day, utc_date_parts
+from tidemark.operators.joins import join_keys
+from tidemark.operators.ordering import dedupe_lines, number_lines
+from tidemark.operators.versions import (VERSION_ORDER, change_versions, consolidate,
+                                         export_versions, latest_per_key)
+from tidemark.plans import storage
+from tidemark.plans.state import utc
+from tidemark.schema import CHANGE_COLUMNS, DATE_PARTS, KEY, PAYLOAD, STATE_COLUMNS
+from tidemark.session import new_work_dir
+from tidemark.sources import files
+from tidemark.sources.tables import read_table
+
+APPLY_DAY = "2024-03-05"
+MERGE_DAY = "2024-03-15"
+RUN_DAY = "2024-03-15"
+EXPORT_SINCE = "2024-03-10 00:00:00"
+EXPORT_UNTIL = "2024-03-17 00:00:00"
+
+_S = T.StringType()
+VERSION_LAYOUT = [KEY, *PAYLOAD, "new_id", "source_file", "byte_offset"]
+# Stored layout: the version columns, the change's commit time and the run.
+STORED_LAYOUT = [*VERSION_LAYOUT, "commit_ts"]
+VERSION_SCHEMA = T.StructType(
+    [T.StructField(c, _S) for c in [KEY, *PAYLOAD]]
+    + [T.StructField("new_id", T.LongType()), T.StructField("source_file", _S),
+       T.StructField("byte_offset", T.LongType()), T.StructField("commit_ts", T.TimestampType()),
+       T.StructField("run", _S)])
+UPDATE_COLUMNS = [KEY, "new_id", "source_file", "byte_offset", *PAYLOAD, "commit_ts"]
+POINTER = "_CURRENT"
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """Folders of one deployment of the pipeline."""
+
+    root: str
+
+    @property
+    def sequenced(self) -> str:
+        return os.path.join(self.root, "sequenced")
+
+    @property
+    def versions(self) -> str:
+        return os.path.join(self.root, "versions")
+
+    @property
+    def snapshots(self) -> str:
+        return os.path.join(self.root, "snapshots")
+
+    @property
+    def bookmarks(self) -> str:
+        return os.path.join(self.root, "bookmarks")
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, purpose: str = "pipeline") -> "Workspace":
+        return cls(new_work_dir(spark, purpose))
+
+
+# ---- versions ---------------------------------------------------------------
+
+def base_versions(export: DataFrame) -> DataFrame:
+    """Export rows as stored versions: no line number, file or offset."""
+    return export.select(KEY, *PAYLOAD, F.lit(None).cast("bigint").alias("new_id"),
+                         F.lit(None).cast("string").alias("source_file"),
+                         F.lit(None).cast("bigint").alias("byte_offset"),
+                         F.col("exported_at").alias("commit_ts"))
+
+
+def accepted_updates(export: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct 'U' lines of exported keys, numbered within their file.
+
+    Every line of a file is numbered before filtering, so ``new_id`` is the
+    line's position among all lines of its file.
+    """
+    numbered = number_lines(dedupe_lines(lines))
+    updates = numbered.where((F.col("op") == "U") & F.col(KEY).isNotNull())
+    return join_keys(updates, export, KEY, "left_semi")
+
+
+def append_run(versions: DataFrame, root: str, run: str) -> int:
+    """Write ``versions`` as partition ``run`` of the versioned table in one write.
+
+    A rerun of the same run replaces that partition only; returns the
+    number of versions now stored for the run.
+    """
+    out = versions.select(*STORED_LAYOUT).withColumn("run", F.lit(run))
+    files.write_parquet(out, root, ["run"], mode="overwrite")
+    return read_versions(versions.sparkSession, root).where(F.col("run") == run).count()
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(VERSION_SCHEMA).parquet(root)
+
+
+def append_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed the versioned table with the export, append the accepted updates, read back."""
+    export = storage.scan_export(spark, tables_dir)
+    log = storage.scan_changes(spark, tables_dir)
+    root = Workspace.fresh(spark).versions
+    append_run(base_versions(export), root, "base")
+    append_run(accepted_updates(export, log), root, "batch")
+    return read_versions(spark, root).select(*VERSION_LAYOUT)
+
+
+def day_lines(log: DataFrame, day: str) -> DataFrame:
+    """The lines of one day folder; the path prefix filter reaches the scan."""
+    return log.where(F.startswith("source_file", F.lit(storage.day_folder(day))))
+
+
+def apply_updates(spark: SparkSession, tables_dir: str, day: str = APPLY_DAY) -> DataFrame:
+    """Append one day's accepted updates to the versioned table; return them as stored."""
+    export = storage.scan_export(spark, tables_dir)
+    lines = day_lines(storage.scan_changes(spark, tables_dir), day)
+    root = Workspace.fresh(spark).versions
+    append_run(accepted_updates(export, lines), root, day)
+    return read_versions(spark, root).where(F.col("run") == day).select(*UPDATE_COLUMNS)
+
+
+# ---- snapshots ----------------------------------------------------------------
+
+def _fs(root: str):
+    import pyarrow.fs as pafs
+    fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
+    return fs, base.rstrip("/")
+
+
+def publish(df: DataFrame, snapshots_root: str) -> str:
+    """Write ``df`` as a new snapshot, then point readers at it.
+
+    The snapshot goes to a folder no reader uses yet; the pointer file is
+    replaced only after the write succeeded, by writing a new pointer and
+    moving it over the old one.  Returns the new snapshot's folder.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    name = f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(snapshots_root, name)
+    df.write.mode("errorifexists").option("compression", files.COMPRESSION).parquet(target)
+    fs, base = _fs(snapshots_root)
+    tmp = f"{base}/{POINTER}.{uuid.uuid4().hex}"
+    with fs.open_output_stream(tmp) as out:
+        out.write(name.encode())
+    fs.move(tmp, f"{base}/{POINTER}")
+    return target
+
+
+def current_snapshot(snapshots_root: str) -> str:
+    """Folder of the live snapshot, from the pointer."""
+    fs, base = _fs(snapshots_root)
+    with fs.open_input_stream(f"{base}/{POINTER}") as src:
+        return os.path.join(snapshots_root, src.read().decode().strip())
+
+
+def read_published(spark: SparkSession, snapshots_root: str) -> DataFrame:
+    return spark.read.parquet(current_snapshot(snapshots_root))
+
+
+def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the update-only current state as a new snapshot and read it back."""
+    export = storage.scan_export(spark, tables_dir)
+    log = storage.scan_changes(spark, tables_dir)
+    ws = Workspace.fresh(spark)
+    publish(consolidate(export, log, "update_only"), ws.snapshots)
+    return read_published(spark, ws.snapshots).select(*STATE_COLUMNS)
+
+
+# ---- merging a day into the previous snapshot ----------------------------------
+
+STORED_STATE = [KEY, *PAYLOAD, "source_file", "byte_offset", "op", "file_time"]
+
+
+def stored_as_versions(state: DataFrame) -> DataFrame:
+    """A stored upsert state (tombstones included) as versions for a merge."""
+    src = F.when(F.col("source_file").isNull(), F.lit(0)).otherwise(F.lit(1))
+    return state.select(KEY, *PAYLOAD, src.alias("_src"), "file_time", "source_file",
+                        "byte_offset", "op",
+                        F.lit(None).cast("timestamp").alias("commit_ts"))
+
+
+def merge_changes(state: DataFrame, lines: DataFrame) -> DataFrame:
+    """Upsert ``lines`` into a stored state; deletes stay as tombstones.
+
+    The stored state has one row per key, so the merge is one aggregation
+    over (state + new lines) and never rereads older changes.
+    """
+    versions = stored_as_versions(state).unionByName(change_versions(lines))
+    merged = latest_per_key(versions, KEY, VERSION_ORDER, [*PAYLOAD, "op"])
+    return merged.select(*STORED_STATE)
+
+
+def merge_day_into_snapshot(spark: SparkSession, tables_dir: str, day: str = MERGE_DAY
+                            ) -> DataFrame:
+    """Yesterday's published upsert state plus one day's changes, as a new snapshot."""
+    export = storage.scan_export(spark, tables_dir)
+    log = storage.scan_changes(spark, tables_dir)
+    ws = Workspace.fresh(spark)
+    before = log.where(folder_day("source_file") < F.to_date(F.lit(day)))
+    previous = consolidate(export, before, "upsert", keep_deletes=True)
+    publish(previous, ws.snapshots)
+    merged = merge_changes(read_published(spark, ws.snapshots), day_lines(log, day))
+    publish(merged, ws.snapshots)
+    live = read_published(spark, ws.snapshots).where(F.col("op") != "D")
+    return live.select(*STATE_COLUMNS)
+
+
+# ---- idempotent replay ----------------------------------------------------------
+
+def append_new_lines(root: str, batch: DataFrame, run: str) -> int:
+    """Append the batch's versions that are not stored yet (anti join on line id).
+
+    The line id (source_file, byte_offset) is unique per version, so the
+    anti join shuffles evenly however skewed the keys are.
+    """
+    spark = batch.sparkSession
+    stored = read_versions(spark, root).where(F.col("source_file").isNotNull()) \
+        .select("source_file", "byte_offset")
+    fresh = batch.join(stored, ["source_file", "byte_offset"], "left_anti")
+    return append_run(fresh, root, run)
+
+
+def file_order(log: DataFrame) -> DataFrame:
+    """Distinct change files with their write time, for applying in change order."""
+    return log.select("source_file").distinct().withColumn("file_time", file_time("source_file"))
+
+
+def replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the change files in batches, then the first three files again.
+
+    Batches are the files of the first half of the month, then the rest, in
+    change order; the replayed files add nothing because every line is
+    checked against the stored versions before it is appended.
+    """
+    export = storage.scan_export(spark, tables_dir)
+    log = storage.scan_changes(spark, tables_dir)
+    root = Workspace.fresh(spark).versions
+    append_run(base_versions(export), root, "base")
+    updates = accepted_updates(export, log).select(*STORED_LAYOUT)
+    day = folder_day("source_file")
+    mid = F.to_date(F.lit("2024-03-15"))
+    append_new_lines(root, updates.where(day < mid), "batch-1")
+    append_new_lines(root, updates.where(~(day < mid) | day.isNull()), "batch-2")
+    first = (file_order(log).orderBy("file_time", "source_file").limit(3)
+             .select("source_file"))
+    append_new_lines(root, updates.join(F.broadcast(first), ["source_file"], "left_semi"),
+                     "replay")
+    return read_versions(spark, root).select(*STATE_COLUMNS)
+
+
+# ---- periodic export of source changes ------------------------------------------
+
+def change_window(source: DataFrame, since: F.Column, until: F.Column) -> DataFrame:
+    """Distinct changes committed in (since, until]; null commit times are outside."""
+    window = source.where((F.col("commit_ts") > since) & (F.col("commit_ts") <= until))
+    return dedupe_lines(window)
+
+
+def export_changes(spark: SparkSession, tables_dir: str, since: str = EXPORT_SINCE,
+                   until: str = EXPORT_UNTIL) -> DataFrame:
+    """Export one commit-time window of the source's changes into dated folders.
+
+    The window filter is pushed into the scan of the source table, which is
+    read in parallel splits; rows land in year/month/day folders of their
+    commit date, so adjacent windows write disjoint rows.
+    """
+    source = read_table(spark, tables_dir, "change_log").select(*CHANGE_COLUMNS)
+    rows = change_window(source, utc(since), utc(until))
+    rows = rows.select(*CHANGE_COLUMNS, *utc_date_parts("commit_ts"))
+    out = new_work_dir(spark, "raw-export")
+    files.write_parquet(rows, out, DATE_PARTS, mode="append")
+    schema = T.StructType(list(storage.CHANGE_SCHEMA.fields) + storage.DATE_PART_FIELDS)
+    return files.read_parquet(spark, out, schema).select(*CHANGE_COLUMNS, *DATE_PARTS)
+
+
+# ---- the daily run ----------------------------------------------------------------
+
+BOOKMARK_SCHEMA = T.StructType([
+    T.StructField("job_name", _S), T.StructField("source_file", _S),
+    T.StructField("run_id", T.LongType()), T.StructField("committed_at", T.TimestampType())])
+
+
+def has_snapshot(snapshots_root: str) -> bool:
+    import pyarrow.fs as pafs
+    fs, base = _fs(snapshots_root)
+    return fs.get_file_info(f"{base}/{POINTER}").type != pafs.FileType.NotFound
+
+
+def compacted_state(spark: SparkSession, ws: Workspace, run: str) -> DataFrame:
+    """Newest version per key after ``run``: the live snapshot plus the run's versions.
+
+    Only one row per key and the run's own updates are read, so compaction
+    costs the size of the table plus one day, not the whole history.
+    """
+    v = read_versions(spark, ws.versions)
+    cols = [KEY, *PAYLOAD, "source_file", "byte_offset"]
+    base = (read_published(spark, ws.snapshots) if has_snapshot(ws.snapshots)
+            else v.where(F.col("run") == "base")).select(*cols)
+    both = base.unionByName(v.where(F.col("run") == run).select(*cols))
+    versions = both.select(*cols, F.when(F.col("source_file").isNull(), 0).otherwise(1).alias("_src"),
+                           file_time("source_file").alias("file_time"))
+    return latest_per_key(versions, KEY, VERSION_ORDER, PAYLOAD).select(*STATE_COLUMNS)
+
+
+def run_day(spark: SparkSession, ws: Workspace, export: DataFrame, log: DataFrame,
+            day: str, run_id: int, through: bool = False) -> None:
+    """One scheduled run: sequence, append updates, compact, publish, bookmark.
+
+    ``through`` also takes every earlier day folder (a backfill run).  The
+    day's lines are read back from their partitions of the sequenced tier.
+    """
+    when = F.to_date(F.lit(day))
+    lines = log.where(folder_day("source_file") <= when) if through else day_lines(log, day)
+    storage.write_sequenced(storage.sequenced(lines), ws.sequenced)
+    seq = storage.read_sequenced(spark, ws.sequenced)
+    part_day = F.to_date(F.concat_ws("-", "year", "month", "day"))
+    todays = seq.where(part_day <= when if through else part_day == when)
+    updates = join_keys(todays.where((F.col("op") == "U") & F.col(KEY).isNotNull()),
+                        export, KEY, "left_semi")
+    run = f"run-{run_id:06d}"
+    append_run(updates, ws.versions, run)
+    publish(compacted_state(spark, ws, run), ws.snapshots)
+    marks = todays.select("source_file").distinct().select(
+        F.lit("accounts_apply").alias("job_name"), "source_file",
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.current_timestamp().alias("committed_at"))
+    marks.write.mode("append").parquet(ws.bookmarks)
+
+
+def daily_cdc_run(spark: SparkSession, tables_dir: str, day: str = RUN_DAY) -> DataFrame:
+    """The state published by the run for ``day``, after the runs of all earlier days.
+
+    A fresh workspace is seeded from the export and brought up to the day
+    before with one backfill run; then the day's run executes.
+    """
+    export = storage.scan_export(spark, tables_dir)
+    log = storage.scan_changes(spark, tables_dir)
+    ws = Workspace.fresh(spark)
+    append_run(base_versions(export), ws.versions, "base")
+    before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+    run_day(spark, ws, export, log, before, 1, through=True)
+    run_day(spark, ws, export, log, day, 2)
+    return read_published(spark, ws.snapshots).select(*STATE_COLUMNS)
