@@ -156,6 +156,12 @@ def _fs(root: str):
     return fs, base.rstrip("/")
 
 
+def _exists(path: str) -> bool:
+    import pyarrow.fs as pafs
+    fs, base = _fs(path)
+    return fs.get_file_info(base).type != pafs.FileType.NotFound
+
+
 def publish(df: DataFrame, snapshots_root: str) -> str:
     """Write ``df`` as a new snapshot, then point readers at it.
 
@@ -242,8 +248,9 @@ def append_new_lines(root: str, batch: DataFrame, run: str) -> int:
     The line id (source_file, byte_offset) is unique per version, so the
     anti join shuffles evenly however skewed the keys are.
     """
-    spark = batch.sparkSession
-    stored = read_versions(spark, root).where(F.col("source_file").isNotNull()) \
+    if not _exists(root):
+        return append_run(batch, root, run)
+    stored = read_versions(batch.sparkSession, root).where(F.col("source_file").isNotNull()) \
         .select("source_file", "byte_offset")
     fresh = batch.join(stored, ["source_file", "byte_offset"], "left_anti")
     return append_run(fresh, root, run)
@@ -310,9 +317,7 @@ BOOKMARK_SCHEMA = T.StructType([
 
 
 def has_snapshot(snapshots_root: str) -> bool:
-    import pyarrow.fs as pafs
-    fs, base = _fs(snapshots_root)
-    return fs.get_file_info(f"{base}/{POINTER}").type != pafs.FileType.NotFound
+    return _exists(os.path.join(snapshots_root, POINTER))
 
 
 def compacted_state(spark: SparkSession, ws: Workspace, run: str) -> DataFrame:
