@@ -20,7 +20,6 @@ def spark():
     session = build_session("local[4]", "tidemark-tests", shuffle_partitions=4)
     if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="tidemark-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

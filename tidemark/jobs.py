@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import (changes, history, monitoring, pipeline, staff, state, storage,
-                            store)
+from tidemark.plans import (catalog, changes, history, monitoring, pipeline, staff, state,
+                            storage, store)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,4 +82,6 @@ JOBS: dict[str, Job] = {
     "replay_idempotent": pipeline.replay_idempotent,
     "export_changes": pipeline.export_changes,
     "daily_cdc_run": pipeline.daily_cdc_run,
+    "infer_change_schema": catalog.infer_change_schema,
+    "discover_table": catalog.discover_table,
 }

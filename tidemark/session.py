@@ -65,7 +65,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError(
                 "spark.checkpoint.dir must name shared storage on a cluster")
         root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
