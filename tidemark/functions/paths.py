@@ -23,43 +23,70 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _extract(path: Column, pattern: str, group: int) -> Column:
-    value = F.regexp_extract(path, pattern, group)
-    return F.when(value != "", value)
+def _name(p: Column) -> Column:
+    """The file name: the text after the last '/'."""
+    return F.substring_index(p, "/", -1)
+
+
+def _has_folder_date(p: Column) -> Column:
+    return F.regexp_like(p, F.lit(_FOLDER_DATE))
 
 
 def folder_date_parts(path: str | Column) -> list[Column]:
-    """Zero-padded ``year``, ``month``, ``day`` strings of the file's dated folder."""
+    """Zero-padded ``year``, ``month``, ``day`` strings of the file's dated folder.
+
+    One regular-expression test per row; the parts are then taken by
+    position from the split path, which is far cheaper than extracting
+    each group with its own match.
+    """
     p = _col(path)
-    return [_extract(p, _FOLDER_DATE, i).alias(n)
-            for i, n in enumerate(["year", "month", "day"], start=1)]
+    parts = F.split(p, "/")
+    ok = _has_folder_date(p)
+    return [F.when(ok, F.element_at(parts, i)).alias(n)
+            for i, n in ((-4, "year"), (-3, "month"), (-2, "day"))]
 
 
 def folder_day(path: str | Column) -> Column:
     """The DATE of the file's dated folder (null when the path has none)."""
-    y, m, d = folder_date_parts(path)
-    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
+    p = _col(path)
+    parts = F.split(p, "/")
+    text = F.concat_ws("-", F.element_at(parts, -4), F.element_at(parts, -3),
+                       F.element_at(parts, -2))
+    return F.when(_has_folder_date(p), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+_DAY_US = 86_400_000_000
+
+
+def _midnight(day: Column) -> Column:
+    """00:00 UTC of a DATE, computed from its day number (no time-zone lookup)."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(_DAY_US))
 
 
 def folder_midnight(path: str | Column) -> Column:
     """00:00 UTC of the file's dated folder."""
-    y, m, d = folder_date_parts(path)
-    return F.try_make_timestamp(y.cast("int"), m.cast("int"), d.cast("int"),
-                                F.lit(0), F.lit(0), F.lit(0), F.lit(_UTC))
+    return _midnight(folder_day(path))
 
 
 def name_time(path: str | Column) -> Column:
-    """The ``yyyyMMdd-HHmmssSSS`` time that starts the file name, as UTC timestamp."""
-    name = F.regexp_extract(_col(path), r"([^/]*)$", 1)
-    day = F.regexp_extract(name, _NAME_TIME, 1)
-    clock = F.regexp_extract(name, _NAME_TIME, 2)
-    millis = F.substring(clock, 5, 5).cast("int")
-    secs = (millis.cast("decimal(10,3)") / F.lit(1000)).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        F.substring(day, 1, 4).cast("int"), F.substring(day, 5, 2).cast("int"),
-        F.substring(day, 7, 2).cast("int"), F.substring(clock, 1, 2).cast("int"),
-        F.substring(clock, 3, 2).cast("int"), secs.cast("decimal(8,6)"), F.lit(_UTC))
-    return F.when(day != "", ts)
+    """The ``yyyyMMdd-HHmmssSSS`` time that starts the file name, as UTC timestamp.
+
+    Built from integer fields (day number, then microseconds of the day), so
+    it is exact, cheap per row and independent of the session time zone; an
+    impossible date or clock gives null.
+    """
+    name = _name(_col(path))
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(name, pos, length).cast("int")
+
+    hh, mi, ss, ms = part(10, 2), part(12, 2), part(14, 2), part(16, 3)
+    day = F.try_to_date(F.substring(name, 1, 8), "yyyyMMdd")
+    clock_us = ((hh * 3600 + mi * 60 + ss).cast("bigint") * 1_000_000
+                + ms.cast("bigint") * 1000)
+    valid = F.regexp_like(name, F.lit(_NAME_TIME)) & (hh < 24) & (mi < 60) & (ss < 60)
+    ts = F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(_DAY_US) + clock_us)
+    return F.when(valid & day.isNotNull(), ts)
 
 
 def file_time(path: str | Column) -> Column:
