@@ -1,6 +1,6 @@
 """Snapshots switch atomically and replays add nothing (small rows built here)."""
 
-from tidemark.plans import pipeline as P
+from tidemark.plans import publishing as P
 
 
 def test_publish_keeps_previous_snapshot_readable(spark, tmp_path):

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import (catalog, changes, history, monitoring, pipeline, staff, state,
+from tidemark.plans import (catalog, changes, history, monitoring, publishing, staff, state,
                             storage, store)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -75,13 +75,13 @@ JOBS: dict[str, Job] = {
     "drop_null_fields": storage.drop_null_fields,
     "load_snapshot": storage.load_snapshot,
     "resolve_choice": storage.resolve_choice,
-    "append_versions": pipeline.append_versions,
-    "apply_updates": pipeline.apply_updates,
-    "publish_snapshot": pipeline.publish_snapshot,
-    "merge_day_into_snapshot": pipeline.merge_day_into_snapshot,
-    "replay_idempotent": pipeline.replay_idempotent,
-    "export_changes": pipeline.export_changes,
-    "daily_cdc_run": pipeline.daily_cdc_run,
+    "append_versions": publishing.append_versions,
+    "apply_updates": publishing.apply_updates,
+    "publish_snapshot": publishing.publish_snapshot,
+    "merge_day_into_snapshot": publishing.merge_day_into_snapshot,
+    "replay_idempotent": publishing.replay_idempotent,
+    "export_changes": publishing.export_changes,
+    "daily_cdc_run": publishing.daily_cdc_run,
     "infer_change_schema": catalog.infer_change_schema,
     "discover_table": catalog.discover_table,
 }

@@ -1,4 +1,4 @@
-"""The apply side of the pipeline: versions, daily runs, snapshots, replays.
+"""Versioned runs and publishing: versions, daily runs, snapshots, replays.
 
 Storage layout under one workspace folder (shared storage on a cluster):
 
@@ -63,7 +63,7 @@ POINTER = "_CURRENT"
 
 @dataclass(frozen=True)
 class Workspace:
-    """Folders of one deployment of the pipeline."""
+    """Folders of one deployment of the change-apply jobs."""
 
     root: str
 
@@ -84,7 +84,7 @@ class Workspace:
         return os.path.join(self.root, "bookmarks")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str = "pipeline") -> "Workspace":
+    def fresh(cls, spark: SparkSession, purpose: str = "workspace") -> "Workspace":
         return cls(new_work_dir(spark, purpose))
 
 

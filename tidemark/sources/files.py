@@ -1,4 +1,4 @@
-"""File formats the pipeline reads and writes: raw change files, CSV and Parquet tiers.
+"""File formats the jobs read and write: raw change files, CSV and Parquet tiers.
 
 * Raw change files are headerless CSV, one change per line, under dated
   folders ``cdc/YYYY/MM/DD/``.  :func:`read_change_files` reads them
