@@ -60,20 +60,32 @@ def unknown_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(KEY, "op", "source_file", "byte_offset", "reason"))
 
 
+def tag_routes(log: DataFrame) -> DataFrame:
+    """Distinct lines with ``reason`` (null if applicable) and ``route``, valid or quarantine."""
+    tagged = dedupe_lines(log).withColumn("reason", L.quarantine_reason())
+    return tagged.withColumn(
+        "route", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")))
+
+
 def route_changes(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct lines into applicable ones and rejects with a reason."""
-    tagged = dedupe_lines(log).withColumn("reason", L.quarantine_reason())
-    return (tagged.where(F.col("reason").isNull()).drop("reason"),
-            tagged.where(F.col("reason").isNotNull()))
+    tagged = tag_routes(log)
+    return (tagged.where(F.col("route") == "valid").drop("reason", "route"),
+            tagged.where(F.col("route") == "quarantine").drop("route"))
 
 
 def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write valid lines onward and rejects to a quarantine table; return the quarantine."""
-    valid, rejects = route_changes(_log(spark, tables_dir).select(*CHANGE_COLUMNS))
+    """Write valid lines onward and rejects to a quarantine table; return the quarantine.
+
+    Both outputs come from one scan and one de-duplication: the tagged lines are
+    written once, partitioned by ``route``, so ``route=valid`` is the onward
+    table and ``route=quarantine`` the quarantine, and the read-back prunes to
+    the quarantine folder.
+    """
     out = new_work_dir(spark, "quarantine")
-    valid.write.mode("overwrite").parquet(f"{out}/valid")
-    rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return (spark.read.parquet(f"{out}/quarantine")
+    (tag_routes(_log(spark, tables_dir).select(*CHANGE_COLUMNS))
+     .write.mode("overwrite").partitionBy("route").parquet(out))
+    return (spark.read.parquet(out).where(F.col("route") == "quarantine")
             .select("op", KEY, "source_file", "byte_offset", "commit_ts", "reason"))
 
 
