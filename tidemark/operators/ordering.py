@@ -33,10 +33,18 @@ def with_file_time(df: DataFrame, path_col: str = "source_file",
     return df.withColumn(out, file_time(path_col))
 
 
-def dedupe_lines(df: DataFrame, id_cols: Sequence[str] = ("source_file", "byte_offset")
-                 ) -> DataFrame:
-    """Keep one copy of each delivered line (copies are identical rows)."""
-    return df.dropDuplicates(list(id_cols))
+def dedupe_lines(df: DataFrame) -> DataFrame:
+    """Keep one copy of each delivered line.
+
+    A line is identified by (source_file, byte_offset), and rows sharing those
+    are copies, identical in every column, so ``distinct`` keeps one of each.
+    ``distinct`` groups on the row itself and runs as a hash aggregate with
+    map-side combining, so a line delivered very many times reaches its
+    reducer as one row per map task. ``dropDuplicates`` on the two ids would
+    instead take ``first`` of every other column, which over strings forces a
+    sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def block_of(offset: str | Column, block_bytes: int = BLOCK_BYTES) -> Column:
