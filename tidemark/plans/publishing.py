@@ -264,20 +264,22 @@ def file_order(log: DataFrame) -> DataFrame:
 def replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the change files in batches, then the first three files again.
 
-    Batches are the files of the first half of the month, then the rest, in
+    Batches are the files up to the median file time, then the rest, in
     change order; the replayed files add nothing because every line is
-    checked against the stored versions before it is appended.
+    checked against the stored versions before it is appended.  The median
+    comes from one approximate-percentile aggregate over the distinct files.
     """
     export = storage.scan_export(spark, tables_dir)
     log = storage.scan_changes(spark, tables_dir)
     root = Workspace.fresh(spark).versions
     append_run(base_versions(export), root, "base")
     updates = accepted_updates(export, log).select(*STORED_LAYOUT)
-    day = folder_day("source_file")
-    mid = F.to_date(F.lit("2024-03-15"))
-    append_new_lines(root, updates.where(day < mid), "batch-1")
-    append_new_lines(root, updates.where(~(day < mid) | day.isNull()), "batch-2")
-    first = (file_order(log).orderBy("file_time", "source_file").limit(3)
+    files = file_order(log)
+    mid = files.agg(F.percentile_approx(F.unix_micros("file_time"), 0.5)).first()[0]
+    early = F.unix_micros(file_time("source_file")) <= F.lit(mid)
+    append_new_lines(root, updates.where(early), "batch-1")
+    append_new_lines(root, updates.where(~early | early.isNull()), "batch-2")
+    first = (files.orderBy("file_time", "source_file").limit(3)
              .select("source_file"))
     append_new_lines(root, updates.join(F.broadcast(first), ["source_file"], "left_semi"),
                      "replay")
