@@ -26,7 +26,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,11 +113,14 @@ def append_run(versions: DataFrame, root: str, run: str) -> int:
     """Write ``versions`` as partition ``run`` of the versioned table in one write.
 
     A rerun of the same run replaces that partition only; returns the
-    number of versions now stored for the run.
+    number of versions now stored for the run, counted by an observation on
+    the write itself rather than by reading the partition back.
     """
-    out = versions.select(*STORED_LAYOUT).withColumn("run", F.lit(run))
+    written = Observation(f"append-{run}")
+    out = (versions.select(*STORED_LAYOUT).withColumn("run", F.lit(run))
+           .observe(written, F.count(F.lit(1)).alias("rows")))
     files.write_parquet(out, root, ["run"], mode="overwrite")
-    return read_versions(versions.sparkSession, root).where(F.col("run") == run).count()
+    return int(written.get["rows"])
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame:
