@@ -1,0 +1,21 @@
+"""Intermediate tables on storage that all machines share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tidemark.session import checkpoint_root
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The rows, written once and read back, so that later jobs don't compute them again.
+
+    The table lies in the folder that ``spark.checkpoint.dir`` names, where it also
+    survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
