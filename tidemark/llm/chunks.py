@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 8 << 20
 
 
-def chunked(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
+def chunked(docs: DataFrame, carried: tuple[str, ...] = (), chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """doc_id, text and chunk of every document, and the bits that number the buckets.
 
-    There are as many buckets as chunks, rounded up to a power of two.
+    There are as many buckets as chunks, rounded up to a power of two.  Columns to be
+    carried along come as one column ``carried``.
     """
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(2, (size // chunk_bytes).bit_length())
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-size // chunk_bytes))))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", chunk.alias("chunk")), bits
+    rest = [F.struct(*carried).alias("carried")] if carried else []
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), chunk.alias("chunk"), *rest), bits
 
 
 def dealt(keys: np.ndarray, bits: int, **columns: np.ndarray) -> dict[str, list]:

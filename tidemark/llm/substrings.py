@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.chunks import chunked, dealt, joined, packed
 from tidemark.llm.textscan import byte_hashes, contains, covered, mix, runs, text_bytes
@@ -28,6 +29,7 @@ GRAM_BYTES = 32
 #: How many neighbouring windows share a bucket, from the first round to the last.
 WIDTHS = (64, 1)
 _PLACE_BITS = np.uint64(31)
+_RESULT = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def _least(values: np.ndarray, size: int) -> np.ndarray:
@@ -140,11 +142,21 @@ def _refined(single: bool):
     return of_bucket
 
 
-def _without_repeats(size: int, widths: tuple[int, ...]):
+def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The flags, unset for characters of which a byte stays."""
+    starts = np.flatnonzero(data & 0xC0 != 0x80)
+    if not len(starts):
+        return gone
+    return np.repeat(np.minimum.reduceat(gone, starts), np.diff(np.concatenate((starts, [len(data)]))))
+
+
+def _without_repeats(size: int, widths: tuple[int, ...], whole_characters: bool):
     def of_chunk(docs: pa.Table, answers: pa.Table) -> pa.Table:
         windows = _Windows(docs, size)
         repeated, _ = windows.judged(answers, widths)
         gone = covered(windows.starts[repeated], size, len(windows.data))
+        if whole_characters:
+            gone = _whole_characters(gone, windows.data)
         raw, offsets, spans, kept = windows.data.tobytes(), windows.offsets, [], []
         for i in range(len(docs)):
             a, b = offsets[i], offsets[i + 1]
@@ -153,13 +165,15 @@ def _without_repeats(size: int, widths: tuple[int, ...]):
             cuts = [0, *np.column_stack((starts, ends)).ravel().tolist(), b - a]
             kept.append(b"".join(raw[a + s:a + e] for s, e in zip(cuts[::2], cuts[1::2])))
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.table({"doc_id": docs["doc_id"], "n_bytes": pa.array(np.diff(offsets), pa.int64()),
-                         "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
+        out = pa.table({"doc_id": docs["doc_id"], "n_bytes": pa.array(np.diff(offsets), pa.int64()),
+                        "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
+        return out.append_column("carried", docs["carried"]) if "carried" in docs.column_names else out
 
     return of_chunk
 
 
-def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES, whole_characters: bool = False,
+                               carried: tuple[str, ...] = ()) -> DataFrame:
     """Drop each byte that lies in a string of so many bytes which also starts elsewhere.
 
     All places of such a string go, in one document or in several; places may
@@ -168,10 +182,11 @@ def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES
 
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as byte
     offsets, end exclusive) and ``kept``, the bytes left.  Cuts may fall inside a
-    character, hence bytes.  A null text is empty; shorter texts than the window
+    character, unless ``whole_characters`` keeps those that would be cut.  Columns named
+    in ``carried`` come along in a struct of that name.  A null text is empty; shorter texts than the window
     stay whole; equal rows count as repeats of each other; other columns are ignored.
     """
-    source, bits = chunked(docs)
+    source, bits = chunked(docs, carried)
     question = "bucket int, chunk long, keys binary, hulls binary"
     answers = None
     for i, width in enumerate(WIDTHS):
@@ -181,8 +196,8 @@ def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES
         found = asked.groupBy("bucket").applyInArrow(_refined(width == 1), "chunk long, whole binary, mixed binary")
         answers = found if answers is None else answers.unionByName(found)
     return source.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _without_repeats(window_bytes, WIDTHS),
-        "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+        _without_repeats(window_bytes, WIDTHS, whole_characters),
+        StructType([*_RESULT.fields, *(f for f in source.schema.fields if f.name == "carried")]))
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
