@@ -29,7 +29,7 @@ GRAM_BYTES = 32
 #: How many neighbouring windows share a bucket, from the first round to the last.
 WIDTHS = (64, 1)
 _PLACE_BITS = np.uint64(31)
-_RESULT = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def _least(values: np.ndarray, size: int) -> np.ndarray:
@@ -197,7 +197,7 @@ def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES
         answers = found if answers is None else answers.unionByName(found)
     return source.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _without_repeats(window_bytes, WIDTHS, whole_characters),
-        StructType([*_RESULT.fields, *(f for f in source.schema.fields if f.name == "carried")]))
+        StructType([*StructType.fromDDL(_RESULT).fields, *(f for f in source.schema.fields if f.name == "carried")]))
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
