@@ -32,19 +32,29 @@ def chunked(docs: DataFrame, carried: tuple[str, ...] = (), chunk_bytes: int = C
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), chunk.alias("chunk"), *rest), bits
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array as bytes, first bytes of all values first: where values ascend, most of these repeat and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def dealt(keys: np.ndarray, bits: int, **columns: np.ndarray) -> dict[str, list]:
     """Sorted 64-bit keys and what belongs to them, cut by their first bits into packed rows."""
     edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(edges))
     out: dict[str, list] = {"bucket": full.tolist()}
     for name, values in {"keys": keys, **columns}.items():
-        out[name] = [values[edges[b]:edges[b + 1]].tobytes() for b in full]
+        out[name] = [pack(values[edges[b]:edges[b + 1]]) for b in full]
     return out
 
 
 def packed(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     """A column of packed rows as arrays."""
-    return [np.frombuffer(x, dtype=kind) for x in table[name].to_pylist()]
+    return [unpack(x, kind) for x in table[name].to_pylist()]
 
 
 def joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
@@ -60,4 +70,4 @@ def first_seen(table: pa.Table) -> pa.Table:
     lead = np.flatnonzero(np.concatenate(([True], all_keys[1:] != all_keys[:-1]))) if len(all_keys) else order
     held, least = all_keys[lead], all_docs[lead]
     late = [k[least[np.searchsorted(held, k)] < d] for k, d in zip(keys, docs)]
-    return pa.table({"chunk": table["chunk"], "keys": pa.array([x.tobytes() for x in late], pa.binary())})
+    return pa.table({"chunk": table["chunk"], "keys": pa.array([pack(x) for x in late], pa.binary())})

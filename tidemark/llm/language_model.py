@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.chunks import chunked, joined, packed
+from tidemark.llm.chunks import chunked, joined, pack, packed
 from tidemark.llm.textscan import LOWER, Words, contains, mix, pieces, text_bytes
 
 DEPTH = 5
@@ -77,11 +77,16 @@ class _Texts:
         return codes, grams, word_codes, words
 
 
+def _near(grams: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket of the two nearest bytes of context."""
+    return mix(grams >> np.uint64(32)) >> np.uint64(64 - bits)
+
+
 def _bucketed(keys: np.ndarray, counts: np.ndarray, buckets: np.ndarray, bits: int) -> list[tuple[bytes, bytes]]:
     order = np.lexsort((keys, buckets))
     edges = np.searchsorted(buckets[order], np.arange((1 << bits) + 1))
     keys, counts = keys[order], counts[order]
-    return [(keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:])]
+    return [(pack(keys[a:b]), pack(counts[a:b])) for a, b in zip(edges[:-1], edges[1:])]
 
 
 def _counted(table: pa.Table | pa.RecordBatch, chunk: int, bits: int) -> pa.Table:
@@ -92,9 +97,8 @@ def _counted(table: pa.Table | pa.RecordBatch, chunk: int, bits: int) -> pa.Tabl
     learn = np.repeat(texts.learn, texts.lengths)
     gram_counts = np.bincount(codes[learn], minlength=len(grams)).astype(np.uint32)
     word_counts = np.bincount(word_codes[texts.learn[texts.words.text]], minlength=len(words)).astype(np.uint32)
-    near = mix(grams >> np.uint64(32)) >> np.uint64(64 - bits)
     rows = [(b, chunk, *g, *w) for b, (g, w) in enumerate(zip(
-        _bucketed(grams, gram_counts, near, bits), _bucketed(words, word_counts, words >> np.uint64(64 - bits), bits))) if g[0] or w[0]]
+        _bucketed(grams, gram_counts, _near(grams, bits), bits), _bucketed(words, word_counts, words >> np.uint64(64 - bits), bits))) if g[0] or w[0]]
     kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
     return pa.table([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, kinds)], [f.split()[0] for f in _COUNTS.split(", ")])
 
@@ -169,7 +173,7 @@ def _short_contexts(table: pa.Table) -> pa.Table:
 
 def _answered(top: list[_Level]):
     def answered(table: pa.Table) -> pa.Table:
-        """Per chunk, the log probability of each byte in its context and each word's count."""
+        """Per chunk, the log probability of each byte in its context and each word's count, in the order asked."""
         grams, counts = _merged(table, "gram")
         levels = _levels(grams, counts) + top
         total = np.zeros(len(grams))
@@ -184,30 +188,34 @@ def _answered(top: list[_Level]):
         words, word_counts = _merged(table, "word")
         own, own_words = packed(table, "grams", np.uint64), packed(table, "words", np.uint64)
         return pa.table({
-            "chunk": table["chunk"], "grams": table["grams"],
-            "gram_logs": pa.array([total[np.searchsorted(grams, x)].astype(np.float32).tobytes() for x in own], pa.binary()),
-            "words": table["words"],
-            "word_counts": pa.array([word_counts[np.searchsorted(words, x)].astype(np.int64).tobytes() for x in own_words], pa.binary())})
+            "chunk": table["chunk"], "bucket": table["bucket"],
+            "gram_logs": pa.array([pack(total[np.searchsorted(grams, x)].astype(np.float32)) for x in own], pa.binary()),
+            "word_counts": pa.array([pack(word_counts[np.searchsorted(words, x)].astype(np.int64)) for x in own_words], pa.binary())})
 
     return answered
 
 
-def _scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    texts = _Texts(docs)
-    codes, grams, word_codes, words = texts.distinct()
+def _scored(bits: int):
+    def scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _Texts(docs)
+        codes, grams, word_codes, words = texts.distinct()
+        answers = answers.sort_by("bucket")
+
+        def in_place(keys, buckets, values, kind):
+            """The answers, which come by bucket and key, in the order of the keys."""
+            out = np.zeros(len(keys))
+            out[np.lexsort((keys, buckets))] = joined(packed(answers, values, kind), kind)
+            return out
 
-    def looked_up(wanted, keys, values, kind):
-        keys = joined(packed(answers, keys, np.uint64), np.uint64)
-        order = np.argsort(keys)
-        return joined(packed(answers, values, kind), kind)[order[np.searchsorted(keys, wanted, sorter=order)]] if len(wanted) else np.zeros(0)
+        logs = in_place(grams, _near(grams, bits), "gram_logs", np.float32)[codes]
+        counts = in_place(words, words >> np.uint64(64 - bits), "word_counts", np.int64)[word_codes]
+        n, at = len(docs), texts.words.text
+        return pa.table({"doc_id": docs["doc_id"], "held_out": pa.array(~texts.learn), "n_bytes": pa.array(texts.lengths, pa.int64()),
+                         "n_words": pa.array(texts.words.counts, pa.int64()), "known_words": pa.array(np.bincount(at[counts > 0], minlength=n), pa.int64()),
+                         "word_logs": pa.array(np.bincount(at, np.log10(counts + 0.1), n)),
+                         "score": pa.array(np.bincount(np.repeat(np.arange(n), texts.lengths), logs, n))})
 
-    logs = looked_up(grams, "grams", "gram_logs", np.float32).astype(np.float64)[codes]
-    counts = looked_up(words, "words", "word_counts", np.int64)[word_codes]
-    n, at = len(docs), texts.words.text
-    return pa.table({"doc_id": docs["doc_id"], "held_out": pa.array(~texts.learn), "n_bytes": pa.array(texts.lengths, pa.int64()),
-                     "n_words": pa.array(texts.words.counts, pa.int64()), "known_words": pa.array(np.bincount(at[counts > 0], minlength=n), pa.int64()),
-                     "word_logs": pa.array(np.bincount(at, np.log10(counts + 0.1), n)),
-                     "score": pa.array(np.bincount(np.repeat(np.arange(n), texts.lengths), logs, n))})
+    return scored
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -241,9 +249,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     counts = source.groupBy("chunk").applyInArrow(lambda t: _counted(t, t["chunk"][0].as_py(), bits), _COUNTS)
     answers = counts.groupBy("bucket").applyInArrow(
-        _answered(levels), "chunk long, grams binary, gram_logs binary, words binary, word_counts binary")
+        _answered(levels), "chunk long, bucket int, gram_logs binary, word_counts binary")
     scored = source.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _scored, "doc_id long, held_out boolean, n_bytes long, n_words long, known_words long, word_logs double, score double")
+        _scored(bits), "doc_id long, held_out boolean, n_bytes long, n_words long, known_words long, word_logs double, score double")
     whole = F.log10(F.lit(total + 0.1 * (known + 1)))
     return scored.select(
         "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"), (F.col("known_words") + int(ends > 0)).alias("n_known"),

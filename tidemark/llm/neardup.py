@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.chunks import chunked, dealt, joined, packed
+from tidemark.llm.chunks import chunked, dealt, joined, pack, packed, unpack
 from tidemark.llm.graph import components
 from tidemark.llm.storage import written
 from tidemark.llm.textscan import LOWER, Rolling, Words, contains, mix, text_bytes
@@ -48,7 +48,7 @@ def _counted(bits: int):
         """A chunk's shingles, by a bucket number and 32 more bits, and how often it has each."""
         codes, many = np.unique(_shingles(table)[1] >> np.uint64(32 - bits), return_counts=True)
         rows = dealt(codes << np.uint64(32 - bits), bits, many=np.minimum(many, 255).astype(np.uint8))
-        keys = [(np.frombuffer(x, np.uint64) >> np.uint64(32 - bits)).astype(np.uint32).tobytes() for x in rows["keys"]]
+        keys = [pack((unpack(x, np.uint64) >> np.uint64(32 - bits)).astype(np.uint32)) for x in rows["keys"]]
         return pa.table({"bucket": pa.array(rows["bucket"], pa.int32()),
                          "chunk": pa.array([table["chunk"][0].as_py()] * len(keys) if len(table) else [], pa.int64()),
                          "codes": pa.array(keys, pa.binary()), "many": pa.array(rows["many"], pa.binary())})
@@ -64,8 +64,8 @@ def _shared(table: pa.Table) -> pa.Table:
     out_codes, out_many = [], []
     for x in own:
         n = many[np.searchsorted(codes, x)]
-        out_codes.append(x[n > 1].tobytes())
-        out_many.append(n[n > 1].tobytes())
+        out_codes.append(pack(x[n > 1]))
+        out_many.append(pack(n[n > 1]))
     return pa.table({"chunk": table["chunk"], "bucket": table["bucket"],
                      "codes": pa.array(out_codes, pa.binary()), "many": pa.array(out_many, pa.binary())})
 
@@ -101,7 +101,7 @@ def _points(bits: int):
         keys = order[rank < rare[doc]]
         lists = np.concatenate(([0], np.cumsum(np.bincount(doc[keys], minlength=len(docs))))).astype(np.int32)
         ends, linkable = np.concatenate(([0], np.cumsum(held))), np.diff(lists) > 0
-        sets = [hashes[a:b].tobytes() if x else b"" for a, b, x in zip(ends[:-1], ends[1:], linkable)]
+        sets = [pack(hashes[a:b]) if x else b"" for a, b, x in zip(ends[:-1], ends[1:], linkable)]
         return pa.table({"doc_id": docs["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "same": pa.array(same.view(np.int64)),
                          "keys": pa.ListArray.from_arrays(pa.array(lists), pa.array(hashes[keys].view(np.int64))),
                          "shared": pa.array(sets, pa.binary())})

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.chunks import chunked, dealt, first_seen, joined, packed
+from tidemark.llm.chunks import chunked, dealt, first_seen, joined, pack, packed, unpack
 from tidemark.llm.textscan import Words, contains, covered, text_bytes
 
 WINDOW_WORDS = 20
@@ -38,7 +38,7 @@ def _blocks_and_probes(block: int, bits: int):
         probes = dealt(np.unique(codes), bits)
         blocks = dealt(np.unique(codes[anchors]), bits)
         found = dict(zip(blocks["bucket"], blocks["keys"]))
-        narrow = lambda x: (np.frombuffer(x, np.uint64) >> np.uint64(32 - bits)).astype(np.uint32).tobytes()
+        narrow = lambda x: pack((unpack(x, np.uint64) >> np.uint64(32 - bits)).astype(np.uint32))
         return pa.table({
             "bucket": pa.array(probes["bucket"], pa.int32()),
             "chunk": pa.array([table["chunk"][0].as_py()] * len(probes["bucket"]) if len(table) else [], pa.int64()),
@@ -54,7 +54,7 @@ def _hits(table: pa.Table) -> pa.Table:
     seen, chunks = np.unique(joined(probes, np.uint32), return_counts=True)
     hit = np.intersect1d(seen[chunks > 1], joined(packed(table, "blocks", np.uint32), np.uint32))
     return pa.table({"chunk": table["chunk"], "bucket": table["bucket"],
-                     "hits": pa.array([x[contains(hit, x)].tobytes() for x in probes], pa.binary())})
+                     "hits": pa.array([pack(x[contains(hit, x)]) for x in probes], pa.binary())})
 
 
 def _windows_at_hits(size: int, bits: int):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.chunks import chunked, dealt, joined, packed
+from tidemark.llm.chunks import chunked, dealt, joined, pack, packed
 from tidemark.llm.textscan import byte_hashes, contains, covered, mix, runs, text_bytes
 
 WINDOW_BYTES = 400
@@ -136,8 +136,8 @@ def _refined(single: bool):
             alike = several = np.zeros(0, dtype=bool)
         whole, mixed = keys[lead][several & alike], keys[lead][several & ~alike]
         return pa.table({"chunk": table["chunk"],
-                         "whole": pa.array([x[contains(whole, x)].tobytes() for x in own], pa.binary()),
-                         "mixed": pa.array([x[contains(mixed, x)].tobytes() for x in own], pa.binary())})
+                         "whole": pa.array([pack(x[contains(whole, x)]) for x in own], pa.binary()),
+                         "mixed": pa.array([pack(x[contains(mixed, x)]) for x in own], pa.binary())})
 
     return of_bucket
 
