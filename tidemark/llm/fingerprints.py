@@ -79,15 +79,15 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     shares = [k / parts for k in range(1, parts)]
     ids = sorted(set(docs.select(F.percentile_approx("doc_id", shares, 100 * parts)).first()[0] or [])) if shares else []
     dealt = docs.withColumn("_range", _range_of(ids))
-    firsts = dealt.groupBy("_range").agg(F.min("doc_id").alias("_id")).where("_id IS NOT NULL")
-    order = Window.orderBy("_range")
-    last = firsts.agg(F.max("_range").alias("_last"))
-    firsts = (firsts.withColumn("_before", F.lag("_range").over(order)).crossJoin(F.broadcast(last))
-              .select("_id", F.coalesce("_before", "_last").alias("_before"), F.col("_before").isNull().alias("_around")))
-    copies = F.array(F.struct(F.col("_range").alias("to"), F.lit(0).alias("copy")),
-                     F.struct(F.col("_before").alias("to"), F.when(F.col("_around"), 2).otherwise(1).alias("copy")))
-    own = dealt.join(firsts, dealt["doc_id"] == firsts["_id"], "left").withColumn(
-        "_at", F.explode(F.when(F.col("_id").isNull(), F.slice(copies, 1, 1)).otherwise(copies)))
+    firsts = {r[0]: r[1] for r in dealt.groupBy("_range").agg(F.min("doc_id")).collect() if r[1] is not None}
+    filled = sorted(firsts)
+    before = dict(zip(filled, [filled[-1:], *([k] for k in filled)]))
+    of_range = lambda values: F.get(F.lit([values.get(k, -1) for k in range(max(filled, default=0) + 1)]).cast("array<long>"), F.col("_range"))
+    first = F.coalesce((F.col("doc_id") == of_range(firsts)) & F.lit(bool(firsts)), F.lit(False))
+    copies = F.array(F.struct(F.col("_range").cast("long").alias("to"), F.lit(0).alias("copy")),
+                     F.struct(of_range({k: v[0] for k, v in before.items()}).alias("to"),
+                              F.when(F.col("_range") == min(filled, default=0), 2).otherwise(1).alias("copy")))
+    own = dealt.withColumn("_at", F.explode(F.when(first, copies).otherwise(F.slice(copies, 1, 1))))
     follows = Window.partitionBy("_at.to").orderBy(F.col("_at.copy") == 2, F.col("doc_id").asc_nulls_last(), "_at.copy")
     return (own.withColumns({f"next_{c}": F.lead(c).over(follows) for c in columns})
             .where("_at.copy = 0").select(*docs.columns, *(f"next_{c}" for c in columns)))

@@ -29,6 +29,8 @@ from tidemark.llm.chunks import chunked, joined, pack, packed
 from tidemark.llm.textscan import LOWER, Words, contains, mix, pieces, text_bytes
 
 DEPTH = 5
+#: Text that is looked up at once; larger chunks ask for fewer distinct contexts in all.
+CHUNK_BYTES = 6 << 20
 #: One of so many documents is held out from training.
 FOLDS = 10
 _END, _SPACE = 10, 32
@@ -228,7 +230,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     probability, and ``bits_per_byte``.  A null text is empty and has the end alone; a
     null id is trained on; without training texts every bit is even.
     """
-    source, bits = chunked(docs)
+    source, bits = chunked(docs, chunk_bytes=CHUNK_BYTES)
     bits = min(bits, 16)
 
     def counted(batches):
