@@ -15,25 +15,34 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections import defaultdict
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import written
-from tidemark.llm.textscan import Words, pieces, text_bytes
+from tidemark.llm.textscan import Words, contains, pieces, text_bytes
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces of one length that one task ranks.
 RANKED_ROWS = 50_000
 #: Words whose ids a worker keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 5_000_000
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> _WordIds:
+    """One for all tasks of a worker."""
+    return _WordIds(path)
 
 
 class _WordIds:
-    """Token ids of words, kept for the next batch; the tokenizer never joins text across white space."""
+    """Token ids of words, kept for later batches; the tokenizer never joins text across white space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -42,36 +51,40 @@ class _WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.ends = [np.zeros(0, dtype=np.uint32)], [0]
+        self.hashes, self.counts, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.array([len(x) for x in found], dtype=np.int64)
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=counts.sum())
+        hashes, starts = np.concatenate((self.hashes, hashes)), np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
+        order = np.argsort(hashes)
+        self.hashes, self.starts, self.counts = hashes[order], starts[order], np.concatenate((self.counts, counts))[order]
+        self.ids = np.concatenate((self.ids, ids))
 
     def of(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in turn, and how many each word has."""
-        if len(self.place) > KEPT_WORDS:
+        if len(self.hashes) > KEPT_WORDS:
             self.clear()
-        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.place]
-        if new:
+        which, hashes = pd.factorize(words.hashes)
+        first = np.zeros(len(hashes), dtype=np.int64)
+        first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
+        new = ~contains(self.hashes, hashes)
+        if new.any():
             raw = data.tobytes()
-            texts = [raw[words.starts[k]:words.ends[k]].decode() for k in first[new]]
-            for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.place[keys[i]] = len(self.ends) - 1
-                self.ids.append(np.array(found.ids, dtype=np.uint32))
-                self.ends.append(self.ends[-1] + len(found.ids))
-            self.ids = [np.concatenate(self.ids)]
-        ends = np.array(self.ends)
-        place = np.array([self.place[h] for h in keys], dtype=np.int64)[which]
-        start, count = ends[place], ends[place + 1] - ends[place]
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())])
+        place = np.searchsorted(self.hashes, hashes)[which]
+        start, count = self.starts[place], self.counts[place]
         total = np.cumsum(count)
         at = np.repeat(start - total + count, count) + np.arange(total[-1] if len(total) else 0)
-        return self.ids[0][at], count
+        return self.ids[at], count
 
 
 def _tokenised(path: str, length: int):
     def tokenised(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = _WordIds(path)
+        known = _word_ids(path)
         for batch in pieces(batches):
             data, offsets = text_bytes(batch["text"])
             words = Words(data, offsets)
