@@ -1,6 +1,7 @@
 """Stream runs restart from their checkpoint; re-deliveries and late files are safe."""
 
 import datetime as dt
+import os
 
 from tidemark.schema import CHANGE_SCHEMA
 from tidemark.streaming import state as S
@@ -39,3 +40,15 @@ def test_restart_redelivery_and_late_file(spark, tmp_path):
                       ("2024-03-01", "U"): 1, ("2024-03-03", "D"): 1}
     only = S.read_state(spark, out, export, "update_only").collect()
     assert [(r["account_id"], r["email"]) for r in only] == [("A", "a2")]
+
+
+def test_a_file_with_an_old_modification_time_is_read(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    _lines(spark, [("U", "A", "a2", "cdc/2024/03/02/x.csv", 0)]).write.mode("append").parquet(landing)
+    S.run_counts(spark, landing, out, ckpt)
+    before = set(os.listdir(landing))
+    _lines(spark, [("U", "A", "a1", "cdc/2024/03/01/y.csv", 0)]).write.mode("append").parquet(landing)
+    for name in set(os.listdir(landing)) - before:
+        os.utime(os.path.join(landing, name), (1_600_000_000, 1_600_000_000))
+    S.run_counts(spark, landing, out, ckpt)
+    assert {str(r["day"]) for r in S.read_counts(spark, out).collect()} == {"2024-03-01", "2024-03-02"}

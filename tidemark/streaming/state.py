@@ -29,16 +29,23 @@ from tidemark.operators.versions import (VALID_OPS, VERSION_ORDER, export_versio
                                          latest_per_key, op_is)
 from tidemark.schema import CHANGE_SCHEMA, KEY, PAYLOAD, STATE_COLUMNS
 
-MAX_FILES_PER_TRIGGER = 4
+# A delivery may be older than any other by this much and is still read.
+MAX_FILE_AGE = "36500d"
 
 _MODES = {"update_only": ("U",), "upsert": VALID_OPS}
 
 
 def change_stream(spark: SparkSession, landing: str,
-                  max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The change lines of the Parquet files arriving in ``landing``."""
-    return (spark.readStream.schema(CHANGE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change lines of the Parquet files arriving in ``landing``.
+
+    A file is read however old its modification time is.  One batch takes all
+    files that have arrived unless ``max_files_per_trigger`` is given.
+    """
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _batch_writer(out: str):
