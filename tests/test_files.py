@@ -53,3 +53,10 @@ def test_csv_round_trip_keeps_nulls_empties_and_spaces(spark, tmp_path):
     files.write_csv(df, path)
     back = files.read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_dates_of_folders_with_an_hour(spark):
+    from tidemark.functions.paths import folder_date_parts, folder_day
+    rows = spark.createDataFrame([("cdc/2024/03/05/13/x.csv",), ("cdc/2024/03/05/x.csv",), ("cdc/03/05/x.csv",)], "p string")
+    got = [(str(r[0]), *r[1:]) for r in rows.select(folder_day("p"), *folder_date_parts("p")).collect()]
+    assert got == [("2024-03-05", "2024", "03", "05")] * 2 + [("None", None, None, None)]

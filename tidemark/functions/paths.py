@@ -12,8 +12,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The dated folder holding a file: the last three folders before its name.
-_FOLDER_DATE = r"(?:^|/)(\d{4})/(\d{2})/(\d{2})/[^/]*$"
+# The dated folder holding a file: the last three folders before its name, or before an hour folder.
+_FOLDER_DATE = r"(?:^|/)\d{4}/\d{2}/\d{2}/(?:\d{2}/)?[^/]*\z"
+_FOLDER_HOUR = r"(?:^|/)\d{4}/\d{2}/\d{2}/\d{2}/[^/]*\z"
 # The write time that starts a change file's name.
 _NAME_TIME = r"^(\d{8})-(\d{9})"
 _UTC = "UTC"
@@ -32,6 +33,12 @@ def _has_folder_date(p: Column) -> Column:
     return F.regexp_like(p, F.lit(_FOLDER_DATE))
 
 
+def _date_part(p: Column, place: int) -> Column:
+    """A folder counted from the end, one further up where an hour folder follows the date."""
+    hour = F.regexp_like(p, F.lit(_FOLDER_HOUR)).cast("int")
+    return F.element_at(F.split(p, "/"), F.lit(place) - hour)
+
+
 def folder_date_parts(path: str | Column) -> list[Column]:
     """Zero-padded ``year``, ``month``, ``day`` strings of the file's dated folder.
 
@@ -40,18 +47,15 @@ def folder_date_parts(path: str | Column) -> list[Column]:
     each group with its own match.
     """
     p = _col(path)
-    parts = F.split(p, "/")
     ok = _has_folder_date(p)
-    return [F.when(ok, F.element_at(parts, i)).alias(n)
+    return [F.when(ok, _date_part(p, i)).alias(n)
             for i, n in ((-4, "year"), (-3, "month"), (-2, "day"))]
 
 
 def folder_day(path: str | Column) -> Column:
     """The DATE of the file's dated folder (null when the path has none)."""
     p = _col(path)
-    parts = F.split(p, "/")
-    text = F.concat_ws("-", F.element_at(parts, -4), F.element_at(parts, -3),
-                       F.element_at(parts, -2))
+    text = F.concat_ws("-", *(_date_part(p, i) for i in (-4, -3, -2)))
     return F.when(_has_folder_date(p), F.try_to_date(text, "yyyy-MM-dd"))
 
 
@@ -118,16 +122,24 @@ def percent_decode(value: Column) -> Column:
     return F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
 
 
-def partition_value(path: str | Column, name: str) -> Column:
-    """Value of the ``name=<value>`` folder in a path, found by name, percent-decoded.
+def partition_text(path: str | Column, name: str) -> Column:
+    """The text after ``name=`` in a path, as the folder is named.
 
-    The value ends at the next ``/`` or at a ``_$folder$`` marker suffix; the
-    result is null when no path segment starts with ``name=``.
+    It ends at the next ``/`` or at a ``_$folder$`` marker suffix; the result is
+    null when no path segment starts with ``name=``.
     """
-    pattern = r"(?:^|/)" + re.escape(name) + r"=([^/]*?)(?:_\$folder\$)?(?:/|$)"
+    pattern = r"(?:^|/)" + re.escape(name) + r"=([^/]*?)(?:_\$folder\$)?(?:/|\z)"
     p = _col(path)
-    return F.when(F.regexp_like(p, F.lit(pattern)),
-                  percent_decode(F.regexp_extract(p, pattern, 1)))
+    return F.when(F.regexp_like(p, F.lit(pattern)), F.regexp_extract(p, pattern, 1))
+
+
+def partition_value(path: str | Column, name: str) -> Column:
+    """The value that a ``name=<value>`` folder stands for: its text, percent-decoded.
+
+    Text that does not decode, such as a stray percent sign, is the value itself.
+    """
+    text = partition_text(path, name)
+    return F.coalesce(percent_decode(text), text)
 
 
 def path_matches(path: str | Column, prefix: str = "", suffix: str = "",

@@ -11,7 +11,7 @@ from tidemark.operators.versions import VALID_OPS, op_is
 from tidemark.schema import KEY
 
 # Account keys: 'BAN' followed by exactly ten digits.
-ACCOUNT_KEY_PATTERN = r"^BAN[0-9]{10}$"
+ACCOUNT_KEY_PATTERN = r"^BAN[0-9]{10}\z"
 
 OPERATIONAL_COLUMNS = ["op", "year", "month", "day"]
 
