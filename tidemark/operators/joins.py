@@ -1,42 +1,23 @@
-"""Joins against a key table whose size is checked before it is broadcast.
+"""Joins of the change log with a table of keys.
 
-The big side of these joins is the change log, where one key may hold a
-large share of the rows.  When the key table is proven small (counted, and
-under ``max_broadcast_rows``) it is broadcast and the big side is not
-shuffled at all; otherwise a shuffle join runs and adaptive execution splits
-skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
+One key may hold a large share of the log.  Adaptive execution broadcasts the
+keys where they turn out small and otherwise splits skewed partitions
+(``spark.sql.adaptive.skewJoin.enabled``), so no size is fixed here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def _small_enough(keys: DataFrame, max_rows: int) -> bool:
-    return keys.limit(max_rows + 1).count() <= max_rows
-
 
-def join_keys(big: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str,
-              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big`` joined with the distinct ``on`` values of ``keys`` (semi, anti or left)."""
-    cols = [on] if isinstance(on, str) else list(on)
-    right = keys.select(*cols).distinct() if how not in ("left_semi", "left_anti") \
-        else keys.select(*cols)
-    if _small_enough(keys.select(*cols), max_broadcast_rows):
-        right = F.broadcast(right)
-    return big.join(right, cols, how)
+def known_only(big: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows of ``big`` whose ``on`` appears among ``keys.on``."""
+    return big.join(keys.select(on), [on], "left_semi")
 
 
-def flag_known(big: DataFrame, keys: DataFrame, on: str, flag: str = "_known",
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def flag_known(big: DataFrame, keys: DataFrame, on: str, flag: str = "_known") -> DataFrame:
     """Add boolean ``flag``: whether ``big.on`` appears among ``keys.on``."""
     marks = keys.select(on).distinct().withColumn(flag, F.lit(True))
-    if _small_enough(keys.select(on), max_broadcast_rows):
-        marks = F.broadcast(marks)
     return (big.join(marks, [on], "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))

@@ -112,8 +112,7 @@ def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("salary").cast("decimal(20,2)").alias("total_salary"))
 
 
-def chain_depths(edges: DataFrame, node: str = EMPLOYEE, parent: str = "manager_id",
-                 max_rounds: int = 64) -> DataFrame:
+def chain_depths(edges: DataFrame, node: str = EMPLOYEE, parent: str = "manager_id") -> DataFrame:
     """Depth and top of every node of a forest given by parent links.
 
     A node whose parent is null or not a node is a top (depth 0).  Nodes on a
@@ -134,7 +133,7 @@ def chain_depths(edges: DataFrame, node: str = EMPLOYEE, parent: str = "manager_
         F.when(F.col("ptr").isNull(), F.col("id")).alias("top"),
         F.col("ptr").isNull().alias("done")).checkpoint()
     n_done = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("t_ptr"),
                               F.col("dist").alias("t_dist"), F.col("top").alias("t_top"),
                               F.col("done").alias("t_done"))

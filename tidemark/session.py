@@ -17,11 +17,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tidemark",
-                  shuffle_partitions: int = 8, **extra_conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  shuffle_partitions: int | None = None, **extra_conf: str) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    Without ``shuffle_partitions`` the number of partitions is the cluster's own setting.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra_conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
