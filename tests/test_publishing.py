@@ -1,5 +1,7 @@
 """Snapshots switch atomically and replays add nothing (small rows built here)."""
 
+from pyspark.sql import functions as F
+
 from tidemark.plans import publishing as P
 
 
@@ -24,6 +26,20 @@ def test_append_new_lines_skips_stored_lines(spark, tmp_path):
     assert P.append_new_lines(root, batch, "r1") == 2
     assert P.append_new_lines(root, batch, "r2") == 0
     assert P.read_versions(spark, root).count() == 2
-    # Rerunning a run replaces only its own partition.
-    assert P.append_run(batch.limit(1), root, "r1") == 1
-    assert P.read_versions(spark, root).count() == 1
+    # A run repeated with more lines adds those and keeps what is stored.
+    more = batch.unionByName(spark.createDataFrame([(*row, 2, "cdc/2024/03/01/a.csv", 20, None)], schema))
+    assert P.append_new_lines(root, more, "r1") == 1
+    assert sorted(r.byte_offset for r in P.read_versions(spark, root).collect()) == [0, 10, 20]
+
+
+def test_one_account_is_read_from_its_bucket(spark, tmp_path):
+    root = str(tmp_path / "buckets")
+    cols = ", ".join(f"{c} string" for c in P.BUCKET_LAYOUT[:-1])
+    for batch in range(2):
+        rows = [(f"K{i}", *[None] * (len(P.BUCKET_LAYOUT) - 3), "f", batch) for i in range(300)]
+        P.append_to_buckets(spark.createDataFrame(rows, f"{cols}, byte_offset bigint"), root)
+    found = P.versions_of(P.read_bucketed(spark, root), "K7")
+    assert sorted(r.byte_offset for r in found.collect()) == [0, 1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan
+    assert len(found.inputFiles()) > len({f for f in found.select("account_id", F.input_file_name().alias("f")).toPandas().f})

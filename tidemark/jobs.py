@@ -1,87 +1,21 @@
-"""Registry of runnable jobs: name -> function(spark, tables_dir) -> DataFrame."""
+"""Runnable jobs: the public functions of the plan modules that take (spark, tables_dir)."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import (catalog, changes, history, monitoring, publishing, staff, state,
-                            storage, store)
+                            storage, store, streams)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
-    "current_state": state.current_state,
-    "current_state_upsert": state.current_state_upsert,
-    "state_as_of": state.state_as_of,
-    "snapshot_diff": state.snapshot_diff,
-    "apply_inserts": state.apply_inserts,
-    "apply_deletes": state.apply_deletes,
-    "latest_by_sequence": state.latest_by_sequence,
-    "latest_by_timestamp": state.latest_by_timestamp,
-    "ordering_disagreements": state.ordering_disagreements,
-    "filter_op": changes.filter_op,
-    "drop_columns": changes.drop_columns,
-    "dedupe_changes": changes.dedupe_changes,
-    "existing_keys_only": changes.existing_keys_only,
-    "unknown_key_rejects": changes.unknown_key_rejects,
-    "quarantine_bad_changes": changes.quarantine_bad_changes,
-    "union_versions": changes.union_versions,
-    "versions_per_key": changes.versions_per_key,
-    "key_lifecycle": changes.key_lifecycle,
-    "lookup_by_key": changes.lookup_by_key,
-    "sequence_changes": history.sequence_changes,
-    "order_across_files": history.order_across_files,
-    "change_history": history.change_history,
-    "changed_columns": history.changed_columns,
-    "noop_updates": history.noop_updates,
-    "late_changes": history.late_changes,
-    "change_volume_by_day": monitoring.change_volume_by_day,
-    "top_changed_keys": monitoring.top_changed_keys,
-    "approx_hot_keys": monitoring.approx_hot_keys,
-    "approx_changed_keys_per_day": monitoring.approx_changed_keys_per_day,
-    "change_lag_percentiles": monitoring.change_lag_percentiles,
-    "schema_drift_report": monitoring.schema_drift_report,
-    "column_null_profile": monitoring.column_null_profile,
-    "validate_full_export": monitoring.validate_full_export,
-    "bookmark_audit": monitoring.bookmark_audit,
-    "resume_after_stop": monitoring.resume_after_stop,
-    "list_files": store.list_files,
-    "filter_paths": store.filter_paths,
-    "partition_from_path": store.partition_from_path,
-    "epoch_seconds": store.epoch_seconds,
-    "latest_by_mtime": store.latest_by_mtime,
-    "superseded_versions": store.superseded_versions,
-    "group_versions": store.group_versions,
-    "reclaimable_storage": store.reclaimable_storage,
-    "orphan_key_folders": store.orphan_key_folders,
-    "compact_files": store.compact_files,
-    "purge_superseded": store.purge_superseded,
-    "parse_staff_changes": staff.parse_staff_changes,
-    "apply_mapping": staff.apply_mapping,
-    "staff_current_state": staff.staff_current_state,
-    "staff_change_history": staff.staff_change_history,
-    "department_headcount": staff.department_headcount,
-    "reporting_chain_depth": staff.reporting_chain_depth,
-    "scan_full_load": storage.scan_full_load,
-    "scan_change_files": storage.scan_change_files,
-    "scan_partition_pruned": storage.scan_partition_pruned,
-    "date_partitions": storage.date_partitions,
-    "sequence_log": storage.sequence_log,
-    "write_sequenced_csv": storage.write_sequenced_csv,
-    "write_columnar": storage.write_columnar,
-    "write_partitioned": storage.write_partitioned,
-    "drop_null_fields": storage.drop_null_fields,
-    "load_snapshot": storage.load_snapshot,
-    "resolve_choice": storage.resolve_choice,
-    "append_versions": publishing.append_versions,
-    "apply_updates": publishing.apply_updates,
-    "publish_snapshot": publishing.publish_snapshot,
-    "merge_day_into_snapshot": publishing.merge_day_into_snapshot,
-    "replay_idempotent": publishing.replay_idempotent,
-    "export_changes": publishing.export_changes,
-    "daily_cdc_run": publishing.daily_cdc_run,
-    "infer_change_schema": catalog.infer_change_schema,
-    "discover_table": catalog.discover_table,
+    name: job
+    for module in (catalog, changes, history, monitoring, publishing, staff, state, storage, store, streams)
+    for name, job in inspect.getmembers(module, inspect.isfunction)
+    if job.__module__ == module.__name__ and not name.startswith("_")
+    and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]
 }

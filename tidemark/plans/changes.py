@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import lines as L
-from tidemark.operators.joins import flag_known, join_keys
+from tidemark.operators.joins import flag_known, known_only
 from tidemark.operators.ordering import dedupe_lines
 from tidemark.operators.versions import VALID_OPS, change_versions, export_versions, op_is
 from tidemark.schema import CHANGE_COLUMNS, KEY, PAYLOAD
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
-LOOKUP_KEY = "BAN0000000007"
-
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "change_log")
@@ -42,7 +40,7 @@ def dedupe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _accepted_updates(export: DataFrame, log: DataFrame) -> DataFrame:
     updates = dedupe_lines(L.filter_op(log).where(F.col(KEY).isNotNull()))
-    return join_keys(updates, export, KEY, "left_semi")
+    return known_only(updates, export, KEY)
 
 
 def existing_keys_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +99,9 @@ def union_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def versions_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored versions per exported account: its export row plus accepted updates."""
     export = _export(spark, tables_dir)
-    updates = dedupe_lines(change_versions(_log(spark, tables_dir), ("U",)))
-    versions = export_versions(export).unionByName(updates)
+    narrow = lambda v: v.select(KEY, "_src", "source_file", "byte_offset")
+    updates = dedupe_lines(narrow(change_versions(_log(spark, tables_dir), ("U",))))
+    versions = narrow(export_versions(export)).unionByName(updates)
     return (versions.groupBy(KEY)
             .agg(F.count(F.lit(1)).alias("n_versions"),
                  F.max(F.col("_src") == 0).alias("_exported"))
@@ -112,8 +111,9 @@ def versions_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: exported?, changes per op, first and last change, last op, live?"""
     export = _export(spark, tables_dir)
-    changes = dedupe_lines(change_versions(_log(spark, tables_dir), VALID_OPS))
-    versions = export_versions(export).unionByName(changes)
+    narrow = lambda v: v.select(KEY, "_src", "op", "file_time", "source_file", "byte_offset")
+    changes = dedupe_lines(narrow(change_versions(_log(spark, tables_dir), VALID_OPS)))
+    versions = narrow(export_versions(export)).unionByName(changes)
     is_change = F.col("_src") == 1
 
     def n(op: str) -> F.Column:
@@ -131,16 +131,3 @@ def key_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("n_D").alias("n_deletes"), "first_change", "last_change",
         F.col("_last.op").alias("last_op"),
         F.coalesce(F.col("_last.op") != "D", F.lit(True)).alias("live"))
-
-
-def lookup_by_key(spark: SparkSession, tables_dir: str, key: str = LOOKUP_KEY) -> DataFrame:
-    """Every stored version of one account: its export row and its accepted updates.
-
-    The key predicate is pushed into both scans, so only row groups whose key
-    statistics can hold the key are read.
-    """
-    export = _export(spark, tables_dir).where(F.col(KEY) == F.lit(key))
-    updates = dedupe_lines(L.filter_op(_log(spark, tables_dir)).where(F.col(KEY) == F.lit(key)))
-    base = export_versions(export).select(KEY, *PAYLOAD, "source_file", "byte_offset")
-    accepted = join_keys(updates, export, KEY, "left_semi", max_broadcast_rows=1)
-    return base.unionByName(accepted.select(KEY, *PAYLOAD, "source_file", "byte_offset"))

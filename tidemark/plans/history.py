@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.paths import file_time, folder_day
@@ -74,3 +74,38 @@ def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = lines.withColumn("_src", F.lit(1)).withColumn("file_time", file_time("source_file"))
     return H.late_lines(lines).select(KEY, "source_file", "byte_offset", "commit_ts",
                                       "max_prior_ts")
+
+
+def tariff_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live accounts per tariff at the end of each day, and how many joined and left it.
+
+    An account's changes of a day are reduced to the last one before anything is
+    ordered, so a busy account is one row per day.  Moves between tariffs are then
+    counted, and their running total gives the population.
+    """
+    log = read_table(spark, tables_dir, "change_log")
+    version = F.struct("_src", "file_time", "source_file", "byte_offset", "op", "tariff").alias("v")
+    start = F.lit("0001-01-01").cast("date")
+    export = export_versions(read_table(spark, tables_dir, "account_export")).select(KEY, start.alias("day"), version)
+    changes = change_versions(log, VALID_OPS).select(KEY, folder_day("source_file").alias("day"), version)
+    last = export.unionByName(changes.where("day IS NOT NULL")).groupBy(KEY, "day").agg(F.max("v").alias("v"))
+
+    so_far = Window.partitionBy(KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    state = last.select(KEY, "day", F.max("v").over(so_far).alias("v"))
+    live = F.when(F.col("v.op") != "D", F.struct("v.tariff"))
+    place = state.select(KEY, "day", live.alias("now"))
+    place = place.withColumn("before", F.lag("now").over(Window.partitionBy(KEY).orderBy("day")))
+    moved = place.where(~F.col("now").eqNullSafe(F.col("before")))
+    joined = moved.where("now IS NOT NULL").select("day", "now.tariff", F.lit(1).alias("j"), F.lit(0).alias("l"))
+    left = moved.where("before IS NOT NULL").select("day", "before.tariff", F.lit(0).alias("j"), F.lit(1).alias("l"))
+    moves = joined.unionByName(left).groupBy("day", "tariff").agg(F.sum("j").alias("n_joined"), F.sum("l").alias("n_left"))
+
+    days = log.select(folder_day("source_file").alias("day")).where("day IS NOT NULL").distinct()
+    days = days.unionByName(days.limit(1).select(start.alias("day"))).agg(F.collect_set("day").alias("days"))
+    grid = moves.select("tariff").distinct().join(days).select("tariff", F.explode("days").alias("day"))
+    both = grid.join(moves.withColumnsRenamed({"tariff": "t", "day": "d"}), F.col("tariff").eqNullSafe(F.col("t")) & (F.col("day") == F.col("d")), "left")
+    both = both.select("day", "tariff", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_joined", "n_left")))
+    total = F.sum(F.col("n_joined") - F.col("n_left")).over(Window.partitionBy("tariff").orderBy("day"))
+    counted = both.withColumn("n_accounts", total)
+    return (counted.where((F.col("day") > start) & ((F.col("n_accounts") > 0) | (F.col("n_left") > 0)))
+            .select("day", "tariff", "n_accounts", "n_joined", "n_left"))

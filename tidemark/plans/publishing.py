@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.paths import file_time, folder_day, utc_date_parts
-from tidemark.operators.joins import join_keys
+from tidemark.operators import lines as L
+from tidemark.operators.joins import known_only
 from tidemark.operators.ordering import dedupe_lines, number_lines
 from tidemark.operators.versions import (VERSION_ORDER, change_versions, consolidate,
                                          export_versions, latest_per_key)
@@ -59,6 +60,9 @@ VERSION_SCHEMA = T.StructType(
        T.StructField("run", _S)])
 UPDATE_COLUMNS = [KEY, "new_id", "source_file", "byte_offset", *PAYLOAD, "commit_ts"]
 POINTER = "_CURRENT"
+BUCKETS = 64
+BUCKET_LAYOUT = [KEY, *PAYLOAD, "op", "source_file", "byte_offset"]
+LOOKUP_KEY = "BAN0000000007"
 
 
 @dataclass(frozen=True)
@@ -106,7 +110,7 @@ def accepted_updates(export: DataFrame, lines: DataFrame) -> DataFrame:
     """
     numbered = number_lines(dedupe_lines(lines))
     updates = numbered.where((F.col("op") == "U") & F.col(KEY).isNotNull())
-    return join_keys(updates, export, KEY, "left_semi")
+    return known_only(updates, export, KEY)
 
 
 def append_run(versions: DataFrame, root: str, run: str) -> int:
@@ -137,6 +141,54 @@ def append_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_versions(spark, root).select(*VERSION_LAYOUT)
 
 
+def bucket_of(key: str | F.Column) -> F.Column:
+    """The storage bucket of a key, the same for all of its versions."""
+    return F.pmod(F.hash(key), F.lit(BUCKETS)).cast("int")
+
+
+def append_to_buckets(versions: DataFrame, root: str) -> None:
+    """Append versions to the table stored by hash bucket of the key.
+
+    Rows are brought together by bucket before the write, so a batch adds a
+    few files to each bucket however many keys there are; Spark splits a
+    bucket that a frequent key makes large.
+    """
+    rows = versions.select(*BUCKET_LAYOUT, bucket_of(KEY).alias("bucket")).hint("rebalance", F.col("bucket"))
+    files.write_parquet(rows, root, ["bucket"], mode="append")
+
+
+def read_bucketed(spark: SparkSession, root: str) -> DataFrame:
+    return files.read_parquet(spark, root, T.StructType(
+        [T.StructField(c, T.LongType() if c == "byte_offset" else _S) for c in BUCKET_LAYOUT]
+        + [T.StructField("bucket", T.IntegerType())]))
+
+
+def _in_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export and then the accepted updates, stored in buckets and read back."""
+    export = storage.scan_export(spark, tables_dir)
+    updates = L.filter_op(dedupe_lines(storage.scan_changes(spark, tables_dir)))
+    root = Workspace.fresh(spark, "buckets").versions
+    append_to_buckets(base_versions(export).withColumn("op", F.lit("I")), root)
+    append_to_buckets(known_only(updates, export, KEY), root)
+    return read_bucketed(spark, root)
+
+
+def bucketed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versioned accounts table in 64 buckets of the key: few files, one bucket per account."""
+    return _in_buckets(spark, tables_dir)
+
+
+def versions_of(table: DataFrame, key: str) -> DataFrame:
+    """All stored versions of one account, read from its bucket alone."""
+    rows = table.where((F.col("bucket") == bucket_of(F.lit(key))) & (F.col(KEY) == key))
+    return rows.select(KEY, *PAYLOAD, "source_file", "byte_offset")
+
+
+def lookup_by_key(spark: SparkSession, tables_dir: str, key: str = LOOKUP_KEY) -> DataFrame:
+    """Every stored version of one account: its export row and its accepted updates."""
+    return versions_of(_in_buckets(spark, tables_dir), key)
+
+
 def day_lines(log: DataFrame, day: str) -> DataFrame:
     """The lines of one day folder; the path prefix filter reaches the scan."""
     return log.where(F.startswith("source_file", F.lit(storage.day_folder(day))))
@@ -249,8 +301,10 @@ def append_new_lines(root: str, batch: DataFrame, run: str) -> int:
     """Append the batch's versions that are not stored yet (anti join on line id).
 
     The line id (source_file, byte_offset) is unique per version, so the
-    anti join shuffles evenly however skewed the keys are.
+    anti join shuffles evenly however skewed the keys are.  Every attempt
+    writes a partition of its own, so what earlier ones stored stays.
     """
+    run = f"{run}-{uuid.uuid4().hex[:12]}"
     if not _exists(root):
         return append_run(batch, root, run)
     stored = read_versions(batch.sparkSession, root).where(F.col("source_file").isNotNull()) \
@@ -354,8 +408,7 @@ def run_day(spark: SparkSession, ws: Workspace, export: DataFrame, log: DataFram
     seq = storage.read_sequenced(spark, ws.sequenced)
     part_day = F.to_date(F.concat_ws("-", "year", "month", "day"))
     todays = seq.where(part_day <= when if through else part_day == when)
-    updates = join_keys(todays.where((F.col("op") == "U") & F.col(KEY).isNotNull()),
-                        export, KEY, "left_semi")
+    updates = known_only(todays.where((F.col("op") == "U") & F.col(KEY).isNotNull()), export, KEY)
     run = f"run-{run_id:06d}"
     append_run(updates, ws.versions, run)
     publish(compacted_state(spark, ws, run), ws.snapshots)
