@@ -234,7 +234,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     bits = min(bits, 16)
 
     def counted(batches):
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=CHUNK_BYTES):
             yield from _counted(batch, 0, bits).to_batches()
 
     ids = F.crc32(F.col("doc_id").cast("string").cast("binary"))

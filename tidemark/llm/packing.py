@@ -32,7 +32,7 @@ END_ID = 1
 #: Pieces of one length that one task ranks.
 RANKED_ROWS = 50_000
 #: Words whose ids a worker keeps.
-KEPT_WORDS = 5_000_000
+KEPT_WORDS = 3_000_000
 
 
 @lru_cache(maxsize=1)
@@ -58,9 +58,10 @@ class _WordIds:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.array([len(x) for x in found], dtype=np.int64)
         ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=counts.sum())
-        hashes, starts = np.concatenate((self.hashes, hashes)), np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
         order = np.argsort(hashes)
-        self.hashes, self.starts, self.counts = hashes[order], starts[order], np.concatenate((self.counts, counts))[order]
+        at, starts = np.searchsorted(self.hashes, hashes[order]), len(self.ids) + np.cumsum(counts) - counts
+        self.hashes, self.starts, self.counts = (np.insert(old, at, new[order]) for old, new in (
+            (self.hashes, hashes), (self.starts, starts), (self.counts, counts)))
         self.ids = np.concatenate((self.ids, ids))
 
     def of(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +86,7 @@ def _tokenised(path: str, length: int):
     def tokenised(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         known = _word_ids(path)
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=4 << 20):
             data, offsets = text_bytes(batch["text"])
             words = Words(data, offsets)
             ids, count = known.of(data, words)

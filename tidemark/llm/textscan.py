@@ -131,7 +131,7 @@ def word_table() -> np.ndarray:
     return ~keep
 
 
-def pieces(batches, column: str = "text", size: int = 8 << 20):
+def pieces(batches, column: str = "text", size: int = 2 << 20):
     """Record batches cut so that the texts of each take about so many bytes; a text is never cut."""
     for batch in batches:
         ends = np.cumsum(pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
