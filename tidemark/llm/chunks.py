@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
+#: Text whose hashes one bucket holds, if it were all from the same place.
+BUCKET_BYTES = 16 << 20
 
 
 def chunked(docs: DataFrame, carried: tuple[str, ...] = (), chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """doc_id, text and chunk of every document, and the bits that number the buckets.
 
-    There are as many buckets as chunks, rounded up to a power of two.  Columns to be
+    Buckets are fewer than chunks, so that a row between them stays worth packing.  Columns to be
     carried along come as one column ``carried``.
     """
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(2, (size // chunk_bytes).bit_length())
+    bits = max(2, (size // BUCKET_BYTES).bit_length())
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-size // chunk_bytes))))
     rest = [F.struct(*carried).alias("carried")] if carried else []
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), chunk.alias("chunk"), *rest), bits

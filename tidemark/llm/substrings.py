@@ -25,6 +25,8 @@ from tidemark.llm.chunks import chunked, dealt, joined, pack, packed
 from tidemark.llm.textscan import byte_hashes, contains, covered, mix, runs, text_bytes
 
 WINDOW_BYTES = 400
+#: Text that one task looks at; every byte of it takes about a hundred bytes of memory.
+CHUNK_BYTES = 2 << 20
 GRAM_BYTES = 32
 #: How many neighbouring windows share a bucket, from the first round to the last.
 WIDTHS = (64, 1)
@@ -65,7 +67,6 @@ class _Windows:
             np.add.at(inside, self.offsets[1:][long] - size + 1, -1)
             self.starts = np.flatnonzero(np.cumsum(inside)[:total])
             self.places = (places[self.starts] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
-        self.first, self.end = (x[np.searchsorted(self.offsets[1:], self.starts, side="right")] for x in (self.offsets[:-1], self.offsets[1:]))
 
     def buckets(self, open_windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the ranges that the open windows lie in: text that all its windows
@@ -74,7 +75,8 @@ class _Windows:
         new = np.concatenate(([True], (place[1:] != place[:-1]) | (part[1:] != part[:-1]))) if len(place) else np.zeros(0, dtype=bool)
         place, near, far = place[new], part[new] * width, part[new] * width + width - 1
         label = mix(part[new].astype(np.uint64) + np.uint64(width << 20))
-        first, end = self.first[open_windows][new], self.end[open_windows][new]
+        text = np.searchsorted(self.offsets[1:], self.starts[open_windows[new]], side="right")
+        first, end = self.offsets[text], self.offsets[text + 1]
         core = mix(self.hashes(place - near, place - far + self.size) ^ label)
         left, right = place - far, place - near + self.size
         fits = (left >= first) & (right <= end)
@@ -186,7 +188,7 @@ def remove_repeated_substrings(docs: DataFrame, window_bytes: int = WINDOW_BYTES
     in ``carried`` come along in a struct of that name.  A null text is empty; shorter texts than the window
     stay whole; equal rows count as repeats of each other; other columns are ignored.
     """
-    source, bits = chunked(docs, carried)
+    source, bits = chunked(docs, carried, CHUNK_BYTES)
     question = "bucket int, chunk long, keys binary, hulls binary"
     answers = None
     for i, width in enumerate(WIDTHS):
