@@ -32,7 +32,7 @@ END_ID = 1
 #: Pieces of one length that one task ranks.
 RANKED_ROWS = 50_000
 #: Words whose ids a worker keeps.
-KEPT_WORDS = 3_000_000
+KEPT_WORDS = 1_500_000
 
 
 @lru_cache(maxsize=1)
@@ -55,9 +55,12 @@ class _WordIds:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.array([len(x) for x in found], dtype=np.int64)
-        ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=counts.sum())
+        counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for k in range(0, len(texts), 5000):  # encodings take far more memory than their ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[k:k + 5000], add_special_tokens=False)]
+            counts.append(np.array([len(x) for x in found], dtype=np.int64))
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+        counts, ids = np.concatenate(counts), np.concatenate(ids)
         order = np.argsort(hashes)
         at, starts = np.searchsorted(self.hashes, hashes[order]), len(self.ids) + np.cumsum(counts) - counts
         self.hashes, self.starts, self.counts = (np.insert(old, at, new[order]) for old, new in (
@@ -86,7 +89,7 @@ def _tokenised(path: str, length: int):
     def tokenised(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         known = _word_ids(path)
-        for batch in pieces(batches, size=4 << 20):
+        for batch in pieces(batches):
             data, offsets = text_bytes(batch["text"])
             words = Words(data, offsets)
             ids, count = known.of(data, words)
