@@ -55,6 +55,14 @@ def test_csv_round_trip_keeps_nulls_empties_and_spaces(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_csv_keeps_line_breaks_and_control_characters(spark, tmp_path):
+    values = ["a\nb", "a\r\nb", "\n", "\r", "\u0000", "\u001a", "\u001an", "\u001as\n", "a\\nb", "\\", '"\n"', "", None]
+    df = spark.createDataFrame(list(enumerate(values)), "n int, v string")
+    path = str(tmp_path / "csv")
+    files.write_csv(df, path)
+    assert {r["n"]: r["v"] for r in files.read_csv(spark, path, df.schema).collect()} == dict(enumerate(values))
+
+
 def test_dates_of_folders_with_an_hour(spark):
     from tidemark.functions.paths import folder_date_parts, folder_day
     rows = spark.createDataFrame([("cdc/2024/03/05/13/x.csv",), ("cdc/2024/03/05/x.csv",), ("cdc/03/05/x.csv",)], "p string")

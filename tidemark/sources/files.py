@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +32,31 @@ CSV_OPTIONS = {
 
 COMPRESSION = "zstd"
 
+# A line of a CSV file is one row, so that a large file can be read in parts.
+# Characters that would break a line, or be taken for a mark, are written as the
+# substitute character and a letter.
+_SUBSTITUTES = {"\u001a": "\u001as", "\n": "\u001an", "\r": "\u001ar", "\u0000": "\u001a0"}
+
+
+def _on_one_line(value: Column) -> Column:
+    for character, written in _SUBSTITUTES.items():
+        value = F.replace(value, F.lit(character), F.lit(written))
+    return value
+
+
+def _with_line_breaks(value: Column) -> Column:
+    for character, written in reversed(_SUBSTITUTES.items()):
+        value = F.replace(value, F.lit(written), F.lit(character))
+    return value
+
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               header: bool = True, mode: str = "overwrite") -> None:
     """Write header CSV; with ``partition_by`` an overwrite replaces only the
     partitions present in ``df`` (dynamic partition overwrite)."""
-    writer = df.write.options(**CSV_OPTIONS).option("header", str(header).lower()).mode(mode)
+    kept = df.select(*[_on_one_line(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f.name) for f in df.schema.fields])
+    writer = kept.write.options(**CSV_OPTIONS).option("header", str(header).lower()).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
@@ -56,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     df = (spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
           .option("emptyValue", _EMPTY_MARK).schema(schema).csv(path))
     return df.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(_with_line_breaks(F.col(f.name))).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
