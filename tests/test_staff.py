@@ -1,7 +1,7 @@
 """Staff parsing and hierarchy walking on small rows built here (made-up staff)."""
 
 from tidemark.operators import staff as ST
-from tidemark.plans.staff import chain_depths
+from tidemark.plans.staff import chain_depths, consolidate_staff, parse, store_by_route
 
 
 def test_chain_depths_with_cycles_and_unknown_managers(spark):
@@ -36,3 +36,18 @@ def test_split_and_errors(spark):
     v = valid[0]
     assert v["salary"] is None and str(v["commission_pct"]) == "0.20"
     assert v["manager_id"] is None and v["department_id"] == 10 and v["first_name"] == "A"
+
+
+def test_bad_lines_are_stored_apart_and_columns_follow_the_mapping(spark, tmp_path):
+    # Made-up raw lines: two versions of one employee, a deleted one and a line of two fields.
+    lines = spark.createDataFrame(
+        [("f.tsv", n, "\t".join(x)) for n, x in enumerate([
+            ["I", "7", "Old"] + [""] * 9, ["U", "7", "New"] + [""] * 9, ["D", "8"] + [""] * 10, ["U", "9"]])],
+        "source_file string, byte_offset bigint, line string")
+    mapping = [("Op", "op", "string"), ("EMPLOYEE_ID", "employee_id", "bigint"), ("FIRST_NAME", "called", "string")]
+    path = str(tmp_path / "lines")
+    stored = store_by_route(parse(lines, mapping), path)
+    bad = spark.read.parquet(f"{path}/route=quarantine").collect()
+    assert [(r["byte_offset"], r["error"], r["called"]) for r in bad] == [(3, "field_count", None)]
+    valid = stored.where("route = 'valid'").drop("error", "route").selectExpr("*", "timestamp'2024-01-01' file_time")
+    assert [r.asDict() for r in consolidate_staff(valid).collect()] == [{"employee_id": 7, "called": "New"}]

@@ -65,13 +65,6 @@ def tag_routes(log: DataFrame) -> DataFrame:
         "route", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")))
 
 
-def route_changes(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct lines into applicable ones and rejects with a reason."""
-    tagged = tag_routes(log)
-    return (tagged.where(F.col("route") == "valid").drop("reason", "route"),
-            tagged.where(F.col("route") == "quarantine").drop("route"))
-
-
 def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid lines onward and rejects to a quarantine table; return the quarantine.
 

@@ -16,13 +16,11 @@ from tidemark.operators import staff as ST
 from tidemark.operators.history import sequence_versions
 from tidemark.operators.ordering import dedupe_lines
 from tidemark.operators.versions import latest_per_key
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, new_work_dir
 from tidemark.sources.tables import read_table
 
 EMPLOYEE = "employee_id"
 ORDER = ["file_time", "source_file", "byte_offset"]
-STAFF_COLUMNS = ["employee_id", "first_name", "last_name", "email", "phone_number", "hire_date",
-                 "job_id", "salary", "commission_pct", "manager_id", "department_id"]
 
 
 def staff_mapping(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:
@@ -42,24 +40,28 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staff_changes")
 
 
-def parse_staff_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse(lines: DataFrame, mapping: list[tuple[str, str, str]]) -> DataFrame:
     """Every distinct non-header, non-blank line, typed, with its parse error if any.
 
-    Lines with an error keep only their identity and the error; they form
-    the quarantine (see :func:`quarantine`).
+    Lines with an error keep only their identity and the error.
     """
-    split = ST.split_lines(dedupe_lines(_lines(spark, tables_dir))).where(~F.col("_skip"))
-    split = split.withColumn("error", ST.parse_error())
-    ok = F.col("error").isNull()
-    typed = [F.when(ok, c).alias(dst)
-             for c, (_, dst, _) in zip(ST.mapped_fields(ST.default_mapping()),
-                                       ST.default_mapping())]
+    split = ST.split_lines(dedupe_lines(lines)).where(~F.col("_skip")).withColumn("error", ST.parse_error())
+    typed = [F.when(F.col("error").isNull(), c).alias(dst)
+             for c, (_, dst, _) in zip(ST.mapped_fields(mapping), mapping)]
     return split.select("source_file", "byte_offset", *typed, "error")
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be applied, with their reason."""
-    return parsed.where(F.col("error").isNotNull()).select("source_file", "byte_offset", "error")
+def store_by_route(parsed: DataFrame, path: str) -> DataFrame:
+    """Store parsed lines in the folders ``route=valid`` and ``route=quarantine``; return them as stored."""
+    route = F.when(F.col("error").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    parsed.withColumn("route", route).write.partitionBy("route").parquet(path)
+    return parsed.sparkSession.read.parquet(path)
+
+
+def parse_staff_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed staff lines, those with an error stored apart as the quarantine."""
+    parsed = parse(_lines(spark, tables_dir), ST.default_mapping())
+    return store_by_route(parsed, f"{new_work_dir(spark, 'staff')}/lines").select(*parsed.columns)
 
 
 def apply_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,28 +72,34 @@ def apply_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.select(*ST.mapped_fields(mapping))
 
 
-def staff_versions(spark: SparkSession, tables_dir: str, with_op: bool = True) -> DataFrame:
+def staff_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid staff lines typed by the mappings, with their file time."""
     mapping = staff_mapping(spark, tables_dir)
     valid = ST.valid_staff_lines(_lines(spark, tables_dir), mapping)
     return valid.withColumn("file_time", file_time("source_file"))
 
 
-def current_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert consolidation of the staff lines: last valid line per employee, not 'D'.
+def consolidate_staff(versions: DataFrame) -> DataFrame:
+    """Last version per employee, unless it is a delete, in the columns of the mapping.
 
     Copies of a line are identical rows, so the maximum needs no
     de-duplication first.
     """
-    versions = staff_versions(spark, tables_dir)
-    values = ["op", *[c for c in STAFF_COLUMNS if c != EMPLOYEE]]
-    state = latest_per_key(versions, EMPLOYEE, ORDER, values)
-    return state.where(F.col("op") != "D").select(*STAFF_COLUMNS)
+    columns = [c for c in versions.columns if c not in ("op", *ORDER)]
+    state = latest_per_key(versions, EMPLOYEE, ORDER, ["op", *[c for c in columns if c != EMPLOYEE]])
+    return state.where(F.col("op") != "D").select(*columns)
+
+
+def current_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert consolidation of the valid staff lines."""
+    return consolidate_staff(staff_versions(spark, tables_dir))
 
 
 def staff_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current staff table."""
-    return current_staff(spark, tables_dir)
+    """The current staff table; lines that cannot be parsed are stored as the quarantine."""
+    parsed = parse(_lines(spark, tables_dir), staff_mapping(spark, tables_dir))
+    valid = store_by_route(parsed, f"{new_work_dir(spark, 'staff')}/lines").where("route = 'valid'")
+    return consolidate_staff(valid.drop("error", "route").withColumn("file_time", file_time("source_file")))
 
 
 def staff_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
