@@ -128,3 +128,16 @@ def test_main_text(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert sorted((r.page_id, r.text) for r in got) == [(1, want), (1, want), (2, ""), (3, ""), (4, ""), (5, "plain & simple <")]
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
+
+
+def test_names_alone_make_no_aside_of_an_article():
+    """The page is made up for the test."""
+    say = lambda what: f"<p>This paragraph is about {what} and is as long as others of the article.</p>"
+    told = lambda what: f"This paragraph is about {what} and is as long as others of the article."
+    parts = (f"<h1>Head</h1>{say('trees')}<section id='related-work'><h2 id=related-work-1>Related work</h2>{say('rivers')}</section>"
+             f"<h2 id='social-impact'>Social <span id=share>impact</span></h2>{say('stones')}<div class='notice'>{say('dangers')}</div>"
+             "<div class='share'>Share this</div><div class='related'><ul><li><a href=/a>Another article with a rather long title, to be read next</a></ul></div>"
+             f"<div class='ad'>{say('adverts')}</div><div id='comments'>{say('opinions')}</div>")
+    want = ["Head", told("trees"), "Related work", told("rivers"), "Social impact", told("stones"), told("dangers")]
+    for page in (f"<body id=social><nav><a href=/>Home</a></nav><article>{parts}</article></body>", f"<body><main id=comments><div>{parts}</div></main></body>"):
+        assert main_text(page).split("\n") == want

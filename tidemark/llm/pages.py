@@ -34,6 +34,27 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 WHOLE = frozenset(["html", "body", "main", "article"])
+#: Whole classes and ids of adverts and reader comments, whose text is as dense as an article's.
+PROSE_ASIDES = frozenset("ad ads advert advertisement adverts comment comments disqus replies sponsored".split())
+#: Elements that are short by nature, so that their density tells nothing.
+SHORT = INLINE | frozenset("h1 h2 h3 h4 h5 h6 dt".split())
+#: Elements whose id is a link target, often made from the words of a heading, and names no part of the page.
+TARGETS = SHORT | WHOLE | {"section"}
+#: Characters in a block from which it is prose, whatever the name of what it lies in.
+PROSE = 40
+
+
+def _named(tag: str, attrs: dict[str, str]) -> tuple[bool, bool]:
+    """Whether an element's names make it an aside, and whether they may do so."""
+    classes, own, role = (attrs.get(k, "") for k in ("class", "id", "role"))
+    if tag in WHOLE:
+        return tag == "article" and (classes.strip() in ASIDE_NAMES or role in ASIDE_NAMES), False
+    words = re.split("[^a-z0-9]+", classes)
+    if tag in TARGETS or "section" in words:
+        own = ""
+    if role in ASIDE_NAMES or tag not in SHORT and not PROSE_ASIDES.isdisjoint([own, *classes.split()]):
+        return True, False
+    return False, not ASIDE_NAMES.isdisjoint(words + re.split("[^a-z0-9]+", own))
 
 
 class _Page(HTMLParser):
@@ -42,6 +63,8 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.aside, self.links = ["#page"], [0], [False], [False]
+        #: Elements whose name may be that of an aside, and those in them.
+        self.named, self.in_named = [False], [False]
         self.open, self.texts, self.block = [0], [], 0
         self.feed(html)
         self.close()
@@ -51,11 +74,12 @@ class _Page(HTMLParser):
             self.block += 1
             self._end_open({"p"} if tag != "p" and tag not in ENDS_ITSELF else ENDS_ITSELF.get(tag, set()))
         at = self.open[-1]
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        aside = tag in ASIDE or bool(named) and (named in ASIDE_NAMES if tag in WHOLE else not ASIDE_NAMES.isdisjoint(re.split("[^a-z0-9]+", named)))
+        aside, named = (True, False) if tag in ASIDE else _named(tag, {k: v.lower() for k, v in attrs if v}) if attrs else (False, False)
         self.tags.append(tag)
         self.parents.append(at)
         self.aside.append(self.aside[at] or aside)
+        self.named.append(named)
+        self.in_named.append(self.in_named[at] or named)
         self.links.append(self.links[at] or tag == "a")
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
@@ -92,17 +116,22 @@ def _last_within(parents: list[int]) -> list[int]:
     return last
 
 
-def _densities(page: _Page) -> tuple[list[float], list[float]]:
-    """Each element's density and the sum of its children's."""
+def _densities(page: _Page) -> tuple[list[float], list[float], list[bool]]:
+    """Each element's density, the sum of its children's, and whether it holds prose.
+
+    What may be an aside by its name counts for itself, not for what it lies in.  Elements
+    that are mostly links hold no prose."""
     n = len(page.tags)
     chars, link_chars, tags, link_tags = [0] * n, [0] * n, [1] * n, [int(x) for x in page.links]
-    for at, _, text in page.texts:
+    blocks: dict[int, int] = {}
+    for at, block, text in page.texts:
         if not page.aside[at]:
             size = len(" ".join(text.split()))
             chars[at] += size
             link_chars[at] += size * page.links[at]
+            blocks[block] = blocks.get(block, 0) + size
     for i in range(n - 1, 0, -1):
-        if not page.aside[i]:
+        if not page.aside[i] and not page.named[i]:
             for held in (chars, link_chars, tags, link_tags):
                 held[page.parents[i]] += held[i]
     share = link_chars[0] / max(1, chars[0])
@@ -112,19 +141,26 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
             c, lc = chars[i], link_chars[i]
             base = log(c / max(1, c - lc) * lc + share * c + e)
             density[i] = c / tags[i] * max(0.0, log(max(1.0, c / max(1, lc) * tags[i] / max(1, link_tags[i])) + 1) / base)
-        if i:
+        if i and not page.named[i]:
             sums[page.parents[i]] += density[i]
-    return density, [max(s, d) if not k else s for s, d, k in zip(sums, density, range(n))]
+    prose = [False] * n
+    if any(page.named):
+        for at, block, _ in page.texts:
+            prose[at] = prose[at] or blocks.get(block, 0) >= PROSE
+        for i in range(n - 1, 0, -1):
+            prose[i] = prose[i] and not page.aside[i] and 2 * link_chars[i] <= chars[i]
+            prose[page.parents[i]] = prose[page.parents[i]] or prose[i]
+    return density, [max(s, d) if not k else s for s, d, k in zip(sums, density, range(n))], prose
 
 
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty if there is none."""
     page = _Page(html)
-    density, sums = _densities(page)
+    density, sums, prose = _densities(page)
     last, n = _last_within(page.parents), len(page.tags)
-    if not any(density):
+    if not any(d for d, hidden in zip(density, page.in_named) if not hidden):
         return ""
-    best = max(range(n), key=lambda i: (sums[i], density[i]) if not page.aside[i] else (-1.0, 0.0))
+    best = max(range(n), key=lambda i: (sums[i], density[i]) if not page.aside[i] and not page.in_named[i] else (-1.0, 0.0))
     path = [best]
     while path[-1] and page.tags[path[-1]] != "body":
         path.append(page.parents[path[-1]])
@@ -133,11 +169,15 @@ def main_text(html: str) -> str:
     whole = next((i for i in path if page.tags[i] == "article"), best)
     chosen = [whole]
     for i in range(1, n) if page.tags[whole] != "article" else []:
-        if page.parents[i] == path[-1] and density[i] >= threshold and i not in path:
+        if page.parents[i] == path[-1] and density[i] >= threshold and i not in path and not page.named[i]:
             chosen.append(i)
     keep = bytearray(n)
     for i in chosen:
         keep[i:last[i] + 1] = b"\1" * (last[i] + 1 - i)
+    # Within the article a name alone makes no aside: its text must be mostly links or scraps too.
+    for i in range(1, n):
+        if page.named[i] and keep[i] and not prose[i] and (page.tags[i] not in SHORT or page.links[i]):
+            keep[i:last[i] + 1] = bytes(last[i] + 1 - i)
     blocks: dict[int, list[str]] = {}
     for at, block, text in page.texts:
         if keep[at] and not page.aside[at]:
