@@ -105,6 +105,22 @@ def test_toxicity_sees_through_disguise(spark):
     assert {r.toxicity < 0.5 for r in with_toxicity(docs, blank).collect()} == {True}
 
 
+def test_toxicity_finds_words_among_single_letters_and_signs(spark):
+    """The insults are mild or made-up words."""
+    draw = random.Random(11)
+    plain = ["tree", "river", "you", "are", "an", "such", "a", "the", "as", "class", "glass", "assess", "stone", "of", "dog"]
+    rows, labels = [], []
+    for i in range(500):
+        words = draw.choices(plain, k=20) + ([draw.choice(["idiot", "ass", "gromlit"])] if i % 3 == 0 else []) + [f"u{i}"]
+        rows.append((i, " ".join(draw.sample(words, len(words))), "", ""))
+        labels.append((i, int(i % 3 == 0)))
+    model = fit_toxicity(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    toxic = ["y o u a r e a n i d i o t", "the river Y O U 1 D 1 0 T D O G stone", "you @$$", "such an a$$!", "s u c h a g r o m l i t y o u a r e"]
+    clean = ["a s s e s s t h e g l a s s", "y o u a r e a d o g", "it costs $455 or (455) or 4,455", "### $$$ !!! |---|", "1 2 3 4 0 0 1 0", "a " * 9000]
+    got = with_toxicity(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(toxic + clean)], DOCS), model).orderBy("doc_id").collect()
+    assert [r.toxicity >= 0.5 for r in got] == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_fingerprints(spark):
     long = " ".join(f"w{i}" for i in range(2000))
     rows = [(10, long, "", ""), (20, long, "", ""), (30, " ".join(f"v{i}" for i in range(50)), "", ""), (40, None, "", ""), (50, "a", "", "")]
