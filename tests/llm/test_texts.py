@@ -121,6 +121,16 @@ def test_toxicity_finds_words_among_single_letters_and_signs(spark):
     assert [r.toxicity >= 0.5 for r in got] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_toxicity_learns_all_words_with_evidence(spark):
+    """The insults are random letters."""
+    draw = random.Random(13)
+    bad, plain = ({"".join(draw.choices("bcdfghklmnprstvz", k=9)) for _ in range(700)} for _ in range(2))
+    texts = [" ".join(draw.sample(sorted(bad if i % 2 else plain), 70)) for i in range(1000)]
+    model = fit_toxicity(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], DOCS),
+                         spark.createDataFrame([(i, i % 2) for i in range(1000)], "doc_id long, toxic int"))
+    assert len(model.words) >= len(bad)
+
+
 def test_fingerprints(spark):
     long = " ".join(f"w{i}" for i in range(2000))
     rows = [(10, long, "", ""), (20, long, "", ""), (30, " ".join(f"v{i}" for i in range(50)), "", ""), (40, None, "", ""), (50, "a", "", "")]
