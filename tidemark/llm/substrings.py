@@ -1,14 +1,12 @@
 """Removal of long byte strings that start more than once in the corpus.
 
-The method refines buckets of suffixes, as bucket-pointer suffix sorting does,
-but only down to the length asked for and only from sampled suffixes.  The
-sample holds, for every window of that length, the place of its least q-gram:
-equal windows pick the same place.  A first bucket holds the windows that lie
-alike around equal text.  A bucket of one member is unique and done.  A bucket
-whose members all continue alike to both sides is repeated as a whole and done.
-Any other is refined: its windows are cut into narrower ranges, which are dealt
-to buckets by the text at their own, later offsets, and so on down to single
-windows.  Only text near the ends of repeats comes that far.
+Windows of that length are dealt to buckets by hashes of their text, in two rounds.
+To deal few of them, each window is known by the place of its least q-gram: equal
+windows pick the same place, and neighbours share one.  A first bucket holds the
+windows that lie alike around equal text.  A bucket of one member is unique and
+done.  A bucket whose members all continue alike to both sides is repeated as a
+whole and done.  The windows of any other are dealt again, each by its whole text.
+Only text near the ends of repeats comes that far.
 
 Strings count as equal when their 64-bit hashes are.
 """
