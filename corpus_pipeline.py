@@ -20,11 +20,6 @@ from tidemark.llm.substrings import remove_repeated_substrings
 from tidemark.llm.toxicity import fit_toxicity, with_toxicity
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not listed; those with a null id stay."""
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -32,8 +27,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return _without(docs, link_near_duplicates(docs).where("component_id <> doc_id").select("doc_id"))
+    """One row of each group of near duplicates: the one with the smallest id, null last.
+
+    Rows are told apart by a number of their own, so that repeated and null ids are
+    no exception.  Texts without words are in no group and stay."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    linked = written(link_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id"))
+    members = rows.select("_row", "doc_id").join(linked, "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(linked.select("_row").join(first, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +52,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item, whatever their ids."""
     found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where("size(hits) > 0").select("doc_id"))
+    # Whether a document holds a passage depends on its text alone.
+    key = F.xxhash64(F.col("text").cast("string"))
+    leaks = found.where("size(hits) > 0").select(key.alias("_text")).distinct()
+    return docs.withColumn("_text", key).join(leaks, "_text", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
