@@ -109,13 +109,14 @@ def test_toxicity_finds_words_among_single_letters_and_signs(spark):
     """The insults are mild or made-up words."""
     draw = random.Random(11)
     plain = ["tree", "river", "you", "are", "an", "such", "a", "the", "as", "class", "glass", "assess", "stone", "of", "dog"]
+    long = "gromlitastorn" * 3
     rows, labels = [], []
     for i in range(500):
-        words = draw.choices(plain, k=20) + ([draw.choice(["idiot", "ass", "gromlit"])] if i % 3 == 0 else []) + [f"u{i}"]
+        words = draw.choices(plain, k=20) + ([draw.choice(["idiot", "ass", "gromlit", long])] if i % 3 == 0 else []) + [f"u{i}"]
         rows.append((i, " ".join(draw.sample(words, len(words))), "", ""))
         labels.append((i, int(i % 3 == 0)))
     model = fit_toxicity(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"))
-    toxic = ["y o u a r e a n i d i o t", "the river Y O U 1 D 1 0 T D O G stone", "you @$$", "such an a$$!", "s u c h a g r o m l i t y o u a r e"]
+    toxic = ["y o u a r e a n i d i o t", "the river Y O U 1 D 1 0 T D O G stone", "you @$$", "such an a$$!", "s u c h a g r o m l i t y o u a r e", " ".join("suchadog" + long + "youare")]
     clean = ["a s s e s s t h e g l a s s", "y o u a r e a d o g", "it costs $455 or (455) or 4,455", "### $$$ !!! |---|", "1 2 3 4 0 0 1 0", "a " * 9000]
     got = with_toxicity(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(toxic + clean)], DOCS), model).orderBy("doc_id").collect()
     assert [r.toxicity >= 0.5 for r in got] == [True] * len(toxic) + [False] * len(clean)
@@ -161,9 +162,19 @@ def test_names_alone_make_no_aside_of_an_article():
     say = lambda what: f"<p>This paragraph is about {what} and is as long as others of the article.</p>"
     told = lambda what: f"This paragraph is about {what} and is as long as others of the article."
     parts = (f"<h1>Head</h1>{say('trees')}<section id='related-work'><h2 id=related-work-1>Related work</h2>{say('rivers')}</section>"
-             f"<h2 id='social-impact'>Social <span id=share>impact</span></h2>{say('stones')}<div class='notice'>{say('dangers')}</div>"
+             f"<h2 id='social-impact'>Social <span id=share>impact</span></h2>{say('stones')}<div class='share-of-trade'>{say('dangers')}</div>"
              "<div class='share'>Share this</div><div class='related'><ul><li><a href=/a>Another article with a rather long title, to be read next</a></ul></div>"
              f"<div class='ad'>{say('adverts')}</div><div id='comments'>{say('opinions')}</div>")
     want = ["Head", told("trees"), "Related work", told("rivers"), "Social impact", told("stones"), told("dangers")]
     for page in (f"<body id=social><nav><a href=/>Home</a></nav><article>{parts}</article></body>", f"<body><main id=comments><div>{parts}</div></main></body>"):
         assert main_text(page).split("\n") == want
+
+
+@pytest.mark.parametrize("name", ["sidebar", "notice", "cookie-notice", "newsletter", "col-4 sidebar"])
+def test_named_sidebars_and_notices_are_left_out_inside_and_outside_an_article(name):
+    """The page is made up for the test."""
+    say = lambda what: f"<p>This paragraph is about {what} and is as long as others of the article.</p>"
+    aside = f"<div class='{name}'>{say('something else')}</div>"
+    want = [say(x)[3:-4] for x in ("trees", "rivers", "stones")]
+    for page in (f"<article>{say('trees')}{aside}{say('rivers')}{say('stones')}</article>", f"<article>{say('trees')}{say('rivers')}{say('stones')}</article>{aside}"):
+        assert main_text(f"<body>{page}</body>").split("\n") == want

@@ -34,8 +34,10 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 WHOLE = frozenset(["html", "body", "main", "article"])
-#: Whole classes and ids of adverts and reader comments, whose text is as dense as an article's.
+#: Whole ids of adverts and reader comments, whose text is as dense as an article's.
 PROSE_ASIDES = frozenset("ad ads advert advertisement adverts comment comments disqus replies sponsored".split())
+#: Names that say nothing of a whole element: an article's own header holds its title.
+HEADERS = frozenset(["header", "masthead"])
 #: Elements that are short by nature, so that their density tells nothing.
 SHORT = INLINE | frozenset("h1 h2 h3 h4 h5 h6 dt".split())
 #: Elements whose id is a link target, often made from the words of a heading, and names no part of the page.
@@ -44,6 +46,11 @@ TARGETS = SHORT | WHOLE | {"section"}
 PROSE = 40
 
 
+def _names_an_aside(name: str) -> bool:
+    """Whether a whole class name means an aside, such as "sidebar" or "cookie-notice"."""
+    return ASIDE_NAMES.issuperset(name.replace("_", "-").split("-")) and name not in HEADERS
+
+
 def _named(tag: str, attrs: dict[str, str]) -> tuple[bool, bool]:
     """Whether an element's names make it an aside, and whether they may do so."""
     classes, own, role = (attrs.get(k, "") for k in ("class", "id", "role"))
@@ -52,7 +59,7 @@ def _named(tag: str, attrs: dict[str, str]) -> tuple[bool, bool]:
     words = re.split("[^a-z0-9]+", classes)
     if tag in TARGETS or "section" in words:
         own = ""
-    if role in ASIDE_NAMES or tag not in SHORT and not PROSE_ASIDES.isdisjoint([own, *classes.split()]):
+    if role in ASIDE_NAMES or tag not in SHORT and (own in PROSE_ASIDES or any(map(_names_an_aside, classes.split()))):
         return True, False
     return False, not ASIDE_NAMES.isdisjoint(words + re.split("[^a-z0-9]+", own))
 
