@@ -19,6 +19,9 @@ from tidemark.llm.storage import written
 from tidemark.llm.substrings import remove_repeated_substrings
 from tidemark.llm.toxicity import fit_toxicity, with_toxicity
 
+#: A passage of 50 words of three letters, with the spaces between them.
+PASSAGE_BYTES = 200
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not."""
@@ -39,11 +42,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the strings of 400 bytes or more that the corpus repeats.
+    """All documents, without the strings that the corpus repeats, if as long as a passage of 50 short words.
 
     ``n_chars`` is counted anew."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = remove_repeated_substrings(docs, whole_characters=True, carried=others)
+    cut = remove_repeated_substrings(docs, PASSAGE_BYTES, whole_characters=True, carried=others)
     text = F.when(F.col("n_bytes") > 0, F.col("kept").cast("string")).otherwise(F.lit("")).alias("text")
     values = {"doc_id": F.col("doc_id"), "text": text} | {c: F.col("carried")[c].alias(c) for c in others}
     if "n_chars" in values:
