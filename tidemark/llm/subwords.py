@@ -26,7 +26,7 @@ from tidemark.llm.textscan import Rolling, mix, pieces
 
 SPACE = "▁"
 #: Longest segments, by size in characters, that are merged side by side; longer ones have a heap each.
-SIZES = (4, 8, 16, 32, 64)
+SIZES = (1, 2, 4, 6, 8, 12, 16, 32, 64)
 #: Symbols in the arrays that are merged at once.
 ARRAY_SYMBOLS = 1 << 20
 _NONE = np.iinfo(np.int32).max
@@ -59,13 +59,20 @@ class Vocabulary:
                     self.merges[left * (self.size + _CODES) + right] = (int(ranks[i]), i)
         self.pairs = np.array(sorted(self.merges), dtype=np.int64)
         self.ranks, self.into = np.array([self.merges[k] for k in self.pairs.tolist()], dtype=np.int64).reshape(-1, 2).T
-        # Characters by number, 0 for those that stand alone, and which may follow each other within a symbol.
-        self.letters = np.unique([ord(c) for piece in known for c in piece])
-        self.letter_symbols = np.array([symbol(chr(c)) for c in self.letters])
-        self.joins = np.zeros((len(self.letters) + 1,) * 2, dtype=bool)
-        for piece in known:
-            at = np.searchsorted(self.letters, [ord(c) for c in piece]) + 1
+        self.alone = np.arange(self.size, self.size + _CODES)
+        for piece, i in known.items():
+            if len(piece) == 1:
+                self.alone[ord(piece)] = i
+        # Characters of longer pieces by number, 0 for all others, and which may follow each other within a symbol.
+        letters = [ord(c) for c in sorted({c for piece in known if len(piece) > 1 for c in piece})]
+        self.numbers = np.zeros(_CODES, dtype=np.int32)
+        self.numbers[letters] = np.arange(1, len(letters) + 1)
+        self.symbols = np.append(-1, self.alone[letters])
+        self.joins = np.zeros((len(self.symbols),) * 2, dtype=bool)
+        for piece in filter(lambda piece: len(piece) > 1, known):
+            at = self.numbers[[ord(c) for c in piece]]
             self.joins[at[:-1], at[1:]] = True
+        self.first = self._pair(self.symbols[:, None], self.symbols)
         texts = [b"" if model.is_control(i) else b" \xe2\x81\x87 " if model.is_unknown(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for value, i in enumerate(self.bytes):
             texts[i] = bytes([value])
@@ -76,14 +83,15 @@ class Vocabulary:
         """Rank and id of the piece that two symbols make; below zero are no symbols."""
         keys = np.where((left < 0) | (right < 0), -1, left * (self.size + _CODES) + right)
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == keys, self.ranks[at], _NONE), self.into[at]
-
-    def merged_rows(self, symbols: np.ndarray) -> np.ndarray:
-        """Merge the symbols of every row; places without a symbol hold -1, also at both ends."""
-        rows, width = symbols.shape
-        after, before = (np.tile(np.arange(width) + step, (rows, 1)) for step in (1, -1))
-        agenda, into = np.full((rows, width), _NONE), np.zeros((rows, width), dtype=np.int64)
-        agenda[:, :-1], into[:, :-1] = self._pair(symbols[:, :-1], symbols[:, 1:])
+        return np.where(self.pairs[at] == keys, self.ranks[at], _NONE).astype(np.int32), self.into[at]
+
+    def merged_rows(self, letters: np.ndarray) -> np.ndarray:
+        """The merged symbols of every row of letters, by number; both ends are empty places (0 there, then -1)."""
+        rows, width = letters.shape
+        symbols = self.symbols[letters]
+        after, before = (np.tile(np.arange(width, dtype=np.int32) + np.int32(step), (rows, 1)) for step in (1, -1))
+        agenda, into = np.full((rows, width), _NONE, dtype=np.int32), np.zeros((rows, width), dtype=np.int64)
+        agenda[:, :-1], into[:, :-1] = (table[letters[:, :-1], letters[:, 1:]] for table in self.first)
         left = np.arange(rows)
         while True:
             at = agenda[left].argmin(axis=1)
@@ -121,29 +129,23 @@ class Vocabulary:
                     heappush(agenda, new)
         return [x for x in symbols if x >= 0]
 
-    def _segments(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _segments(self, symbols: np.ndarray, letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merged symbols of all segments in turn, and how many each has."""
-        found: list[np.ndarray] = []
-        owners: list[np.ndarray] = []
-        least = 0
-        for size in SIZES:
-            fits = np.flatnonzero((sizes > least) & (sizes <= size))
-            least, step = size, ARRAY_SYMBOLS // size
+        owners, found = [np.flatnonzero(sizes == 1)], [symbols[starts[sizes == 1]]]
+        for least, size in zip(SIZES, SIZES[1:]):
+            fits, step = np.flatnonzero((sizes > least) & (sizes <= size)), ARRAY_SYMBOLS // size
+            places = np.arange(-1, size + 1)
             for own in (fits[k:k + step] for k in range(0, len(fits), step)):
-                places = np.arange(-1, size + 1)
                 inside = (places >= 0) & (places < sizes[own, None])
-                rows = np.where(inside, symbols[np.where(inside, starts[own, None] + places, 0)], -1)
-                if size > 1:
-                    rows = self.merged_rows(rows)
+                rows = self.merged_rows(np.where(inside, letters[np.where(inside, starts[own, None] + places, 0)], 0))
                 row, at = np.nonzero(rows >= 0)
                 found.append(rows[row, at])
                 owners.append(own[row])
-        for i in np.flatnonzero(sizes > least).tolist():
+        for i in np.flatnonzero(sizes > SIZES[-1]).tolist():
             found.append(np.array(self.merged(symbols[starts[i]:starts[i] + sizes[i]].tolist()), dtype=np.int64))
             owners.append(np.full(len(found[-1]), i))
-        owner = np.concatenate([np.zeros(0, dtype=np.int64), *owners])
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate([np.zeros(0, dtype=np.int64), *found])[order], np.bincount(owner, minlength=len(sizes))
+        owner = np.concatenate(owners)
+        return np.concatenate(found)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
 
     def _with_bytes(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of symbols, bytes for characters without a piece, and how many ids each has."""
@@ -164,9 +166,7 @@ class Vocabulary:
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
         if not len(codes):
             return codes, edges
-        at = np.minimum(np.searchsorted(self.letters, codes), len(self.letters) - 1)
-        known = self.letters[at] == codes
-        symbols, letter = np.where(known, self.letter_symbols[at], self.size + codes), np.where(known, at + 1, 0)
+        letter, symbols = self.numbers[codes], self.alone[codes]
         new = np.ones(len(codes), dtype=bool)
         new[1:] = ~self.joins[letter[:-1], letter[1:]]
         new[edges[:-1][np.diff(edges) > 0]] = True
@@ -175,7 +175,7 @@ class Vocabulary:
         which, hashes = pd.factorize(Rolling(mix(codes.astype(np.uint64) + np.uint64(1)))(starts, ends))
         first = np.zeros(len(hashes), dtype=np.int64)
         first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
-        merged, count = self._segments(symbols, starts[first], (ends - starts)[first])
+        merged, count = self._segments(symbols, letter, starts[first], (ends - starts)[first])
         ids, width = self._with_bytes(merged)
         count = np.diff(np.concatenate(([0], np.cumsum(width)))[np.concatenate(([0], np.cumsum(count)))])
         begin, own = (np.cumsum(count) - count)[which], count[which]
@@ -206,9 +206,9 @@ def _encoded(path: str):
             texts = [t or "" for t in batch["text"].to_pylist()]
             ids, edges = vocabulary.encode(texts)
             decoded = vocabulary.decode(ids, edges)
+            bounds, own = edges.tolist(), ids.tolist()
             theirs = vocabulary.processor.encode(texts, num_threads=1)
-            agrees = [len(x) == b - a and np.array_equal(x, ids[a:b]) and vocabulary.processor.decode(x) == text
-                      for x, a, b, text in zip(theirs, edges.tolist(), edges[1:].tolist(), decoded)]
+            agrees = [x == own[a:b] and vocabulary.processor.decode(x) == text for x, a, b, text in zip(theirs, bounds, bounds[1:], decoded)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32())), pa.array(decoded, pa.string()),
                  pa.array(agrees, pa.bool_())], ["doc_id", "ids", "decoded", "agrees"])
