@@ -104,11 +104,15 @@ def epoch_seconds(ts: str | Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
 
 
+def utc_date(ts: str | Column) -> Column:
+    """A timestamp's UTC date."""
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(_DAY_US))) / F.lit(_DAY_US)).cast("int"))
+
+
 def utc_date_parts(ts: str | Column) -> list[Column]:
     """Zero-padded ``year``, ``month``, ``day`` of a timestamp's UTC date."""
-    micros = F.unix_micros(_col(ts))
-    days = ((micros - F.pmod(micros, F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int")
-    d = F.date_from_unix_date(days)
+    d = utc_date(ts)
     return [F.lpad(F.year(d).cast("string"), 4, "0").alias("year"),
             F.lpad(F.month(d).cast("string"), 2, "0").alias("month"),
             F.lpad(F.dayofmonth(d).cast("string"), 2, "0").alias("day")]

@@ -1,9 +1,7 @@
-"""Versioned runs and publishing: versions, daily runs, snapshots, replays.
+"""Versions and publishing: versioned tables, snapshots, replays, exports.
 
 Storage layout under one workspace folder (shared storage on a cluster):
 
-* ``sequenced/`` — the sequenced change log, header CSV partitioned by
-  year/month/day; a day's run overwrites only its own partitions;
 * ``versions/`` — the versioned accounts table, Parquet partitioned by
   ``run``: the export seeded as run ``base``, every later run appends its
   accepted updates as a new ``run`` partition in one write, so rerunning a
@@ -11,12 +9,10 @@ Storage layout under one workspace folder (shared storage on a cluster):
 * ``snapshots/`` — published current states, each in a new folder; the
   ``_CURRENT`` pointer names the live one and is switched only after the
   snapshot is fully written, so readers never see a partial table and a
-  reader of an older snapshot keeps reading it;
-* ``bookmarks/`` — the change files each job committed, per run.
+  reader of an older snapshot keeps reading it.
 
-Nothing here deletes data: superseded versions and snapshots are left for
-the store's retention rules, and compaction reads only the newest version
-per key.
+Nothing here deletes data.  Jobs that run again and again in one workspace are
+in :mod:`tidemark.plans.runs`.
 """
 
 from __future__ import annotations
@@ -30,12 +26,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.paths import file_time, folder_day, utc_date_parts
+from tidemark.functions.paths import file_time, utc_date_parts
 from tidemark.operators import lines as L
 from tidemark.operators.joins import known_only
 from tidemark.operators.ordering import dedupe_lines, number_lines
-from tidemark.operators.versions import (VERSION_ORDER, change_versions, consolidate,
-                                         export_versions, latest_per_key)
+from tidemark.operators.versions import VERSION_ORDER, change_versions, consolidate, latest_per_key
 from tidemark.plans import storage
 from tidemark.plans.state import utc
 from tidemark.schema import CHANGE_COLUMNS, DATE_PARTS, KEY, PAYLOAD, STATE_COLUMNS
@@ -45,7 +40,6 @@ from tidemark.sources.tables import read_table
 
 APPLY_DAY = "2024-03-05"
 MERGE_DAY = "2024-03-15"
-RUN_DAY = "2024-03-15"
 EXPORT_SINCE = "2024-03-10 00:00:00"
 EXPORT_UNTIL = "2024-03-17 00:00:00"
 
@@ -71,10 +65,6 @@ class Workspace:
 
     root: str
 
-    @property
-    def sequenced(self) -> str:
-        return os.path.join(self.root, "sequenced")
-
     @property
     def versions(self) -> str:
         return os.path.join(self.root, "versions")
@@ -83,10 +73,6 @@ class Workspace:
     def snapshots(self) -> str:
         return os.path.join(self.root, "snapshots")
 
-    @property
-    def bookmarks(self) -> str:
-        return os.path.join(self.root, "bookmarks")
-
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "workspace") -> "Workspace":
         return cls(new_work_dir(spark, purpose))
@@ -189,15 +175,10 @@ def lookup_by_key(spark: SparkSession, tables_dir: str, key: str = LOOKUP_KEY) -
     return versions_of(_in_buckets(spark, tables_dir), key)
 
 
-def day_lines(log: DataFrame, day: str) -> DataFrame:
-    """The lines of one day folder; the path prefix filter reaches the scan."""
-    return log.where(F.startswith("source_file", F.lit(storage.day_folder(day))))
-
-
 def apply_updates(spark: SparkSession, tables_dir: str, day: str = APPLY_DAY) -> DataFrame:
     """Append one day's accepted updates to the versioned table; return them as stored."""
     export = storage.scan_export(spark, tables_dir)
-    lines = day_lines(storage.scan_changes(spark, tables_dir), day)
+    lines = storage.log_by_day(spark, tables_dir).where(storage.log_day() == day).drop(*DATE_PARTS)
     root = Workspace.fresh(spark).versions
     append_run(accepted_updates(export, lines), root, day)
     return read_versions(spark, root).where(F.col("run") == day).select(*UPDATE_COLUMNS)
@@ -217,23 +198,33 @@ def _exists(path: str) -> bool:
     return fs.get_file_info(base).type != pafs.FileType.NotFound
 
 
+def put_text(folder: str, name: str, text: str) -> None:
+    """Write a small file whole: under a name of its own first, then moved to its place."""
+    fs, base = _fs(folder)
+    fs.create_dir(base, recursive=True)
+    tmp = f"{base}/_{uuid.uuid4().hex}"
+    with fs.open_output_stream(tmp) as out:
+        out.write(text.encode())
+    fs.move(tmp, f"{base}/{name}")
+
+
+def write_snapshot(df: DataFrame, snapshots_root: str) -> str:
+    """Write ``df`` to a new folder that no reader uses yet; returns the folder's name."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    name = f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").option("compression", files.COMPRESSION).parquet(os.path.join(snapshots_root, name))
+    return name
+
+
 def publish(df: DataFrame, snapshots_root: str) -> str:
     """Write ``df`` as a new snapshot, then point readers at it.
 
-    The snapshot goes to a folder no reader uses yet; the pointer file is
-    replaced only after the write succeeded, by writing a new pointer and
-    moving it over the old one.  Returns the new snapshot's folder.
+    The pointer file is replaced only after the write succeeded.  Returns the
+    new snapshot's folder.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    name = f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(snapshots_root, name)
-    df.write.mode("errorifexists").option("compression", files.COMPRESSION).parquet(target)
-    fs, base = _fs(snapshots_root)
-    tmp = f"{base}/{POINTER}.{uuid.uuid4().hex}"
-    with fs.open_output_stream(tmp) as out:
-        out.write(name.encode())
-    fs.move(tmp, f"{base}/{POINTER}")
-    return target
+    name = write_snapshot(df, snapshots_root)
+    put_text(snapshots_root, POINTER, name)
+    return os.path.join(snapshots_root, name)
 
 
 def current_snapshot(snapshots_root: str) -> str:
@@ -284,12 +275,11 @@ def merge_day_into_snapshot(spark: SparkSession, tables_dir: str, day: str = MER
                             ) -> DataFrame:
     """Yesterday's published upsert state plus one day's changes, as a new snapshot."""
     export = storage.scan_export(spark, tables_dir)
-    log = storage.scan_changes(spark, tables_dir)
+    log = storage.log_by_day(spark, tables_dir)
     ws = Workspace.fresh(spark)
-    before = log.where(folder_day("source_file") < F.to_date(F.lit(day)))
-    previous = consolidate(export, before, "upsert", keep_deletes=True)
+    previous = consolidate(export, log.where(storage.before_day(day)), "upsert", keep_deletes=True)
     publish(previous, ws.snapshots)
-    merged = merge_changes(read_published(spark, ws.snapshots), day_lines(log, day))
+    merged = merge_changes(read_published(spark, ws.snapshots), log.where(storage.log_day() == day))
     publish(merged, ws.snapshots)
     live = read_published(spark, ws.snapshots).where(F.col("op") != "D")
     return live.select(*STATE_COLUMNS)
@@ -366,70 +356,3 @@ def export_changes(spark: SparkSession, tables_dir: str, since: str = EXPORT_SIN
     files.write_parquet(rows, out, DATE_PARTS, mode="append")
     schema = T.StructType(list(storage.CHANGE_SCHEMA.fields) + storage.DATE_PART_FIELDS)
     return files.read_parquet(spark, out, schema).select(*CHANGE_COLUMNS, *DATE_PARTS)
-
-
-# ---- the daily run ----------------------------------------------------------------
-
-BOOKMARK_SCHEMA = T.StructType([
-    T.StructField("job_name", _S), T.StructField("source_file", _S),
-    T.StructField("run_id", T.LongType()), T.StructField("committed_at", T.TimestampType())])
-
-
-def has_snapshot(snapshots_root: str) -> bool:
-    return _exists(os.path.join(snapshots_root, POINTER))
-
-
-def compacted_state(spark: SparkSession, ws: Workspace, run: str) -> DataFrame:
-    """Newest version per key after ``run``: the live snapshot plus the run's versions.
-
-    Only one row per key and the run's own updates are read, so compaction
-    costs the size of the table plus one day, not the whole history.
-    """
-    v = read_versions(spark, ws.versions)
-    cols = [KEY, *PAYLOAD, "source_file", "byte_offset"]
-    base = (read_published(spark, ws.snapshots) if has_snapshot(ws.snapshots)
-            else v.where(F.col("run") == "base")).select(*cols)
-    both = base.unionByName(v.where(F.col("run") == run).select(*cols))
-    versions = both.select(*cols, F.when(F.col("source_file").isNull(), 0).otherwise(1).alias("_src"),
-                           file_time("source_file").alias("file_time"))
-    return latest_per_key(versions, KEY, VERSION_ORDER, PAYLOAD).select(*STATE_COLUMNS)
-
-
-def run_day(spark: SparkSession, ws: Workspace, export: DataFrame, log: DataFrame,
-            day: str, run_id: int, through: bool = False) -> None:
-    """One scheduled run: sequence, append updates, compact, publish, bookmark.
-
-    ``through`` also takes every earlier day folder (a backfill run).  The
-    day's lines are read back from their partitions of the sequenced tier.
-    """
-    when = F.to_date(F.lit(day))
-    lines = log.where(folder_day("source_file") <= when) if through else day_lines(log, day)
-    storage.write_sequenced(storage.sequenced(lines), ws.sequenced)
-    seq = storage.read_sequenced(spark, ws.sequenced)
-    part_day = F.to_date(F.concat_ws("-", "year", "month", "day"))
-    todays = seq.where(part_day <= when if through else part_day == when)
-    updates = known_only(todays.where((F.col("op") == "U") & F.col(KEY).isNotNull()), export, KEY)
-    run = f"run-{run_id:06d}"
-    append_run(updates, ws.versions, run)
-    publish(compacted_state(spark, ws, run), ws.snapshots)
-    marks = todays.select("source_file").distinct().select(
-        F.lit("accounts_apply").alias("job_name"), "source_file",
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.current_timestamp().alias("committed_at"))
-    marks.write.mode("append").parquet(ws.bookmarks)
-
-
-def daily_cdc_run(spark: SparkSession, tables_dir: str, day: str = RUN_DAY) -> DataFrame:
-    """The state published by the run for ``day``, after the runs of all earlier days.
-
-    A fresh workspace is seeded from the export and brought up to the day
-    before with one backfill run; then the day's run executes.
-    """
-    export = storage.scan_export(spark, tables_dir)
-    log = storage.scan_changes(spark, tables_dir)
-    ws = Workspace.fresh(spark)
-    append_run(base_versions(export), ws.versions, "base")
-    before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
-    run_day(spark, ws, export, log, before, 1, through=True)
-    run_day(spark, ws, export, log, day, 2)
-    return read_published(spark, ws.snapshots).select(*STATE_COLUMNS)

@@ -7,7 +7,7 @@ so a job's result is the stored data itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,11 +30,8 @@ SEQUENCED_COLUMNS = [f.name for f in SEQUENCED_SCHEMA.fields]
 # Rows per output file of a key folder; a key larger than this gets more files.
 MAX_ROWS_PER_FILE = 1_000_000
 
-
-def day_folder(day: str) -> str:
-    """The change-log folder of a day: '2024-03-05' -> 'cdc/2024/03/05/'."""
-    y, m, d = day.split("-")
-    return f"cdc/{y}/{m}/{d}/"
+# Copies of change logs in day partitions that this process wrote.
+_DAY_COPIES: dict[tuple, str] = {}
 
 
 def scan_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,16 +58,51 @@ def scan_change_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_changes(spark, tables_dir).select(*CHANGE_COLUMNS)
 
 
-def scan_partition_pruned(spark: SparkSession, tables_dir: str, day: str = DAY) -> DataFrame:
-    """The change lines of one day folder; the prefix filter reaches the scan."""
-    log = scan_changes(spark, tables_dir)
-    return log.where(F.startswith("source_file", F.lit(day_folder(day)))).select(*CHANGE_COLUMNS)
-
-
 def with_date_parts(df: DataFrame) -> DataFrame:
     return df.select("*", *folder_date_parts("source_file"))
 
 
+def store_by_day(log: DataFrame, path: str) -> None:
+    """Write change lines in one partition per day folder; Spark splits a large day."""
+    rows = with_date_parts(log).hint("rebalance", *[F.col(c) for c in DATE_PARTS])
+    files.write_parquet(rows, path, DATE_PARTS)
+
+
+def read_by_day(spark: SparkSession, path: str) -> DataFrame:
+    return files.read_parquet(spark, path, T.StructType(list(CHANGE_SCHEMA.fields) + DATE_PART_FIELDS))
+
+
+def log_day() -> Column:
+    """The day folder of a stored line, as '2024-03-05'; empty without one.
+
+    Filters on it read only the partitions of the days they keep."""
+    return F.concat_ws("-", *DATE_PARTS)
+
+
+def before_day(day: str) -> Column:
+    return F.col("year").isNotNull() & (log_day() < day)
+
+
+def log_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log from its copy in day partitions.
+
+    The copy is written when first asked for, and again when the log's files have changed."""
+    path = table_path(tables_dir, "change_log")
+    state = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first())
+    key = (spark.sparkContext.applicationId, path, *state)
+    if key not in _DAY_COPIES:
+        out = new_work_dir(spark, "by-day")
+        store_by_day(scan_changes(spark, tables_dir), out)
+        _DAY_COPIES[key] = out
+    return read_by_day(spark, _DAY_COPIES[key])
+
+
+def scan_partition_pruned(spark: SparkSession, tables_dir: str, day: str = DAY) -> DataFrame:
+    """The change lines of one day folder, read from that day's partition alone."""
+    return log_by_day(spark, tables_dir).where(log_day() == day).select(*CHANGE_COLUMNS)
+
+
 def date_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year, month and day of each distinct change line, from its dated folder."""
     lines = dedupe_lines(scan_changes(spark, tables_dir).select("source_file", "byte_offset"))
