@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 
 from tidemark.jobs import JOBS
 from tidemark.session import build_session
@@ -19,6 +20,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("tidemark").setLevel(logging.INFO)
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:

@@ -59,6 +59,12 @@ def folder_day(path: str | Column) -> Column:
     return F.when(_has_folder_date(p), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def folder_hour(path: str | Column) -> Column:
+    """The hour folder that follows the dated folder; '00' where there is none."""
+    p = _col(path)
+    return F.when(F.regexp_like(p, F.lit(_FOLDER_HOUR)), F.element_at(F.split(p, "/"), -2)).otherwise(F.lit("00"))
+
+
 _DAY_US = 86_400_000_000
 
 

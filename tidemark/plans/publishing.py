@@ -11,7 +11,7 @@ Storage layout under one workspace folder (shared storage on a cluster):
   snapshot is fully written, so readers never see a partial table and a
   reader of an older snapshot keeps reading it.
 
-Nothing here deletes data.  Jobs that run again and again in one workspace are
+Superseded data is removed only where the same process wrote it.  Jobs that run again and again in one workspace are
 in :mod:`tidemark.plans.runs`.
 """
 
@@ -208,11 +208,26 @@ def put_text(folder: str, name: str, text: str) -> None:
     fs.move(tmp, f"{base}/{name}")
 
 
+# Folders this process wrote; no others are ever removed.
+_WRITTEN: set[str] = set()
+
+
+def remove_written(*folders: str) -> list[str]:
+    """Remove those of the folders that this process wrote; returns the others, which stay."""
+    for folder in _WRITTEN.intersection(folders):
+        fs, base = _fs(folder)
+        fs.delete_dir(base)
+        _WRITTEN.discard(folder)
+        folders = [f for f in folders if f != folder]
+    return list(folders)
+
+
 def write_snapshot(df: DataFrame, snapshots_root: str) -> str:
     """Write ``df`` to a new folder that no reader uses yet; returns the folder's name."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     name = f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").option("compression", files.COMPRESSION).parquet(os.path.join(snapshots_root, name))
+    _WRITTEN.add(os.path.join(snapshots_root, name))
     return name
 
 

@@ -39,9 +39,6 @@ from tidemark.sources.tables import read_table
 RUN_DAY = "2024-03-15"
 REPORT = "run_day date, n_files bigint, n_late_files bigint, n_versions bigint, n_replaced bigint"
 
-# Superseded folders are removed only if this process wrote them.
-_WRITTEN: set[str] = set()
-
 
 def _folder(workspace: str, *names: str) -> str:
     return os.path.join(workspace, *names)
@@ -79,19 +76,11 @@ def _commit(workspace: str, run: str, snapshot: str, **counts) -> None:
     P.put_text(_folder(workspace, "commits"), f"{len(committed_runs(workspace)):06d}_{run}.json", json.dumps({"snapshot": snapshot, **counts}))
 
 
-def _remove_superseded(*folders: str) -> None:
-    for folder in _WRITTEN.intersection(folders):
-        fs, base = P._fs(folder)
-        fs.delete_dir(base)
-        _WRITTEN.discard(folder)
-
-
 def start_workspace(workspace: str, state: DataFrame) -> None:
     """Make ``state`` (one row per account that updates may change) what the first run builds on."""
     if committed_runs(workspace):
         raise ValueError(f"a workspace that has runs already: {workspace}")
     snapshot = P.write_snapshot(state.select(*STATE_COLUMNS), _folder(workspace, "snapshots"))
-    _WRITTEN.add(_folder(workspace, "snapshots", snapshot))
     _commit(workspace, "start", snapshot)
 
 
@@ -130,10 +119,10 @@ def run_files(spark: SparkSession, workspace: str, run: str, taken: DataFrame, l
     written = []
     counts |= _counted(newest, lambda rows: written.append(P.write_snapshot(rows.select(*STATE_COLUMNS), _folder(workspace, "snapshots"))),
                        n_replaced=F.count_if("_new"))
-    _WRITTEN.update((part("versions"), _folder(workspace, "snapshots", written[0])))
+    P._WRITTEN.add(part("versions"))
     _commit(workspace, run, written[0], run_day=run, n_files=n_files, n_late_files=n_late, **counts)
     # The newest version of each account is in the new state.  Readers may still use the state before.
-    _remove_superseded(part("versions"), *(_snapshot_of(workspace, c) for c in before[-2:-1]))
+    P.remove_written(part("versions"), *(_snapshot_of(workspace, c) for c in before[-2:-1]))
 
 
 def run_arrivals(spark: SparkSession, workspace: str, day: str, log: DataFrame, arrivals: DataFrame) -> None:

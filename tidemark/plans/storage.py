@@ -7,7 +7,9 @@ so a job's result is the stored data itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +21,7 @@ from tidemark.session import new_work_dir
 from tidemark.sources import files
 from tidemark.sources.tables import read_table, table_path
 
+LOG = logging.getLogger(__name__)
 DAY = "2024-03-05"
 
 _S = T.StringType()
@@ -209,13 +212,15 @@ def typed_export(export: DataFrame, mapping: list[tuple[str, str, str]]) -> Data
 def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed the versioned table: typed export, empty columns dropped, one folder per key.
 
-    Returns the table as written; its row count is the number of rows loaded.
+    Returns the table as written; the number of rows loaded is logged.
     """
     mapping = export_mapping(spark, tables_dir)
     typed = typed_export(scan_export(spark, tables_dir), mapping)
     typed = typed.select(*non_null_columns(typed))
     out = new_work_dir(spark, "snapshot-load")
-    write_by_key(typed, out)
+    loaded = Observation()
+    write_by_key(typed.observe(loaded, F.count("*").alias("rows")), out)
+    LOG.info("loaded %s accounts", loaded.get.get("rows", 0))
     return read_by_key(spark, out, typed.schema)
 
 
