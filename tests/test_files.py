@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tidemark.schema import RAW_CHANGE_SCHEMA
 from tidemark.sources import files
 
@@ -68,3 +70,18 @@ def test_dates_of_folders_with_an_hour(spark):
     rows = spark.createDataFrame([("cdc/2024/03/05/13/x.csv",), ("cdc/2024/03/05/x.csv",), ("cdc/03/05/x.csv",)], "p string")
     got = [(str(r[0]), *r[1:]) for r in rows.select(folder_day("p"), *folder_date_parts("p")).collect()]
     assert got == [("2024-03-05", "2024", "03", "05")] * 2 + [("None", None, None, None)]
+
+
+def test_change_files_keep_every_line_and_value(spark, tmp_path):
+    names = [f.name for f in RAW_CHANGE_SCHEMA.fields]
+    texts = ["", None, " x ", "a\nb", "\r", 'q"uo,te', "\u001an", "é"]
+    rows = [("cdc/2024/03/0%d/f.csv" % (1 + i % 2), 900 - i, text) for i, text in enumerate(texts * 40)]
+    rows += rows[:3]
+    lines = spark.createDataFrame(rows, "source_file string, byte_offset long, notes string")
+    lines = lines.select("source_file", "byte_offset", *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "notes" else "notes" for f in RAW_CHANGE_SCHEMA.fields])
+    assert files.write_change_files(lines, str(tmp_path)) == len(rows)
+    back = files.read_change_files(spark, str(tmp_path)).collect()
+    assert all(r[n] is None for r in back for n in names if n != "notes")
+    for file in {r[0] for r in rows}:
+        got = [r.notes for r in sorted((r for r in back if r.source_file == file), key=lambda r: r.byte_offset)]
+        assert got == [text for _, _, text in sorted((r for r in rows if r[0] == file), key=lambda r: r[1])]

@@ -126,13 +126,18 @@ def read_sequenced(spark: SparkSession, path: str) -> DataFrame:
     return files.read_csv(spark, path, SEQUENCED_SCHEMA).select(*SEQUENCED_COLUMNS)
 
 
-def sequence_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sequence every change file into the sequenced tier and return it as stored."""
+def store_sequenced(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Sequence the lines of every change file into the sequenced tier; returns it as stored."""
     out = new_work_dir(spark, "sequenced")
-    write_sequenced(sequenced(scan_changes(spark, tables_dir)), out)
+    write_sequenced(sequenced(lines), out)
     return read_sequenced(spark, out)
 
 
+def sequence_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log, sequenced and stored."""
+    return store_sequenced(spark, scan_changes(spark, tables_dir))
+
+
 def write_sequenced_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sequenced log written as partitioned header CSV and read back."""
     return sequence_log(spark, tables_dir)

@@ -11,6 +11,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,12 +53,16 @@ def _with_line_breaks(value: Column) -> Column:
     return value
 
 
+def _single_lines(schema: T.StructType) -> list[Column]:
+    return [_on_one_line(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in schema.fields]
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               header: bool = True, mode: str = "overwrite") -> None:
     """Write header CSV; with ``partition_by`` an overwrite replaces only the
     partitions present in ``df`` (dynamic partition overwrite)."""
-    kept = df.select(*[_on_one_line(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
-                       else F.col(f.name) for f in df.schema.fields])
+    kept = df.select(*_single_lines(df.schema))
     writer = kept.write.options(**CSV_OPTIONS).option("header", str(header).lower()).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -74,9 +81,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     """
     df = (spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
           .option("emptyValue", _EMPTY_MARK).schema(schema).csv(path))
-    return df.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(_with_line_breaks(F.col(f.name))).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+    return df.select(*_as_written(schema))
+
+
+def _as_written(schema: T.StructType, within: str = "") -> list[Column]:
+    """Parsed CSV fields with their empty strings and line breaks back."""
+    return [F.when(F.col(within + f.name) == _EMPTY_MARK, F.lit("")).otherwise(_with_line_breaks(F.col(within + f.name))).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(within + f.name).alias(f.name) for f in schema.fields]
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -96,13 +107,43 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_change_files(spark: SparkSession, root: str,
-                      schema: T.StructType = RAW_CHANGE_SCHEMA) -> DataFrame:
+def write_change_files(lines: DataFrame, root: str, schema: T.StructType = RAW_CHANGE_SCHEMA) -> int:
+    """Write one headerless change file per ``source_file`` below ``root``; returns the number of lines.
+
+    Lines hold the fields of ``schema`` and stand in ``byte_offset`` order.  A task writes
+    its files one after another, line by line, and never holds one whole.
+    """
+    text = F.to_csv(F.struct(*_single_lines(schema)), CSV_OPTIONS).alias("line")
+    rows = (lines.select("source_file", "byte_offset", text).repartition("source_file")
+            .sortWithinPartitions("source_file", "byte_offset"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        name, out = None, None
+        for batch in batches:
+            for file, text in batch.groupby("source_file", sort=False)["line"]:
+                if file != name:
+                    if out:
+                        out.close()
+                    name, path = file, f"{base.rstrip('/')}/{file}"
+                    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                    out = fs.open_output_stream(path)
+                out.write(("\n".join(text) + "\n").encode())
+            yield pd.DataFrame({"n": [len(batch)]})
+        if out:
+            out.close()
+
+    return rows.select("source_file", "line").mapInPandas(run, "n long").agg(F.sum("n")).first()[0] or 0
+
+
+def read_change_files(spark: SparkSession, root: str, schema: T.StructType = RAW_CHANGE_SCHEMA,
+                      position: str = "byte_offset") -> DataFrame:
     """Every line of every change file below ``root``, parsed with ``schema``.
 
     Folders are read recursively and the first line of a file is data.
-    ``source_file`` is the path relative to ``root``; ``byte_offset`` is the
-    line's byte position, from the file split each line was read in
+    ``source_file`` is the path relative to ``root``; ``position`` names the column of
+    the line's byte position, from the file split each line was read in
     (``_metadata.file_block_start``) plus the bytes of earlier lines of that
     split, so files split across tasks are numbered without a per-file task.
     Lines are split on ``\\n`` only; a ``\\r`` stays part of its line.
@@ -124,11 +165,11 @@ def read_change_files(spark: SparkSession, root: str,
     prefix = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("_path"), r"^.*?" + _escape_root(prefix), "")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = F.from_csv(F.col("value"), ddl, {**CSV_OPTIONS, "mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("value"), ddl, {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE"})
     out = (lines.where(F.col("value") != "")
            .select(parsed.alias("_r"), rel.alias("source_file"),
-                   (F.col("_start") + F.col("_in")).cast("bigint").alias("byte_offset")))
-    return out.select("_r.*", "source_file", "byte_offset")
+                   (F.col("_start") + F.col("_in")).cast("bigint").alias("_at")))
+    return out.select(*_as_written(schema, "_r."), "source_file", F.col("_at").alias(position))
 
 
 def _escape_root(prefix: str) -> str:
