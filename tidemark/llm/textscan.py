@@ -8,6 +8,7 @@ windows become Python objects.
 
 from __future__ import annotations
 
+import ctypes
 from functools import lru_cache
 
 import numpy as np
@@ -131,8 +132,17 @@ def word_table() -> np.ndarray:
     return ~keep
 
 
+def release_memory() -> None:
+    """Give back to the system what earlier tasks of this worker process have freed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def pieces(batches, column: str = "text", size: int = 2 << 20):
     """Record batches cut so that the texts of each take about so many bytes; a text is never cut."""
+    release_memory()
     for batch in batches:
         ends = np.cumsum(pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
