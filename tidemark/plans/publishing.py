@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.paths import file_time, utc_date_parts
+from tidemark.functions.paths import file_time, folder_day, utc_date_parts
 from tidemark.operators import lines as L
 from tidemark.operators.joins import known_only
 from tidemark.operators.ordering import dedupe_lines, number_lines
@@ -302,20 +302,36 @@ def merge_day_into_snapshot(spark: SparkSession, tables_dir: str, day: str = MER
 
 # ---- idempotent replay ----------------------------------------------------------
 
+DELIVERED = "delivered"
+
+
+def delivery_day() -> F.Column:
+    """The day folder of a version's change file; 'none' for export rows and files outside dated folders."""
+    return F.coalesce(folder_day("source_file").cast("string"), F.lit("none"))
+
+
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stored versions with ``delivered``; a filter on it reads only the partitions of its days."""
+    return files.read_parquet(spark, root, T.StructType([*VERSION_SCHEMA.fields, T.StructField(DELIVERED, _S)]))
+
+
 def append_new_lines(root: str, batch: DataFrame, run: str) -> int:
-    """Append the batch's versions that are not stored yet (anti join on line id).
+    """Append the batch's versions that are not stored yet; returns their number.
 
-    The line id (source_file, byte_offset) is unique per version, so the
-    anti join shuffles evenly however skewed the keys are.  Every attempt
-    writes a partition of its own, so what earlier ones stored stays.
+    Versions are stored by delivery day, and only the days of the batch are
+    read: a batch costs the same however much is stored.  The line id
+    (source_file, byte_offset) is unique per version, so the anti join shuffles
+    evenly however skewed the keys are.  Every attempt writes partitions of its
+    own, so what earlier ones stored stays.
     """
+    batch = batch.select(*STORED_LAYOUT, delivery_day().alias(DELIVERED))
+    if _exists(root):
+        days = [r[0] for r in batch.select(DELIVERED).distinct().collect()]
+        stored = read_deliveries(batch.sparkSession, root).where(F.col(DELIVERED).isin(days) & F.col("source_file").isNotNull())
+        batch = batch.join(stored.select("source_file", "byte_offset"), ["source_file", "byte_offset"], "left_anti")
     run = f"{run}-{uuid.uuid4().hex[:12]}"
-    if not _exists(root):
-        return append_run(batch, root, run)
-    stored = read_versions(batch.sparkSession, root).where(F.col("source_file").isNotNull()) \
-        .select("source_file", "byte_offset")
-    fresh = batch.join(stored, ["source_file", "byte_offset"], "left_anti")
-    return append_run(fresh, root, run)
+    files.write_parquet(batch.withColumn("run", F.lit(run)).hint("rebalance", F.col(DELIVERED)), root, [DELIVERED, "run"], mode="append")
+    return read_deliveries(batch.sparkSession, root).where(F.col("run") == run).count()
 
 
 def file_order(log: DataFrame) -> DataFrame:
@@ -328,24 +344,21 @@ def replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Batches are the files up to the median file time, then the rest, in
     change order; the replayed files add nothing because every line is
-    checked against the stored versions before it is appended.  The median
-    comes from one approximate-percentile aggregate over the distinct files.
+    checked against the stored versions of its day before it is appended.  The
+    median comes from one approximate-percentile aggregate over the distinct files.
     """
     export = storage.scan_export(spark, tables_dir)
     log = storage.scan_changes(spark, tables_dir)
-    root = Workspace.fresh(spark).versions
-    append_run(base_versions(export), root, "base")
-    updates = accepted_updates(export, log).select(*STORED_LAYOUT)
-    files = file_order(log)
-    mid = files.agg(F.percentile_approx(F.unix_micros("file_time"), 0.5)).first()[0]
-    early = F.unix_micros(file_time("source_file")) <= F.lit(mid)
-    append_new_lines(root, updates.where(early), "batch-1")
-    append_new_lines(root, updates.where(~early | early.isNull()), "batch-2")
-    first = (files.orderBy("file_time", "source_file").limit(3)
-             .select("source_file"))
-    append_new_lines(root, updates.join(F.broadcast(first), ["source_file"], "left_semi"),
-                     "replay")
-    return read_versions(spark, root).select(*STATE_COLUMNS)
+    root = os.path.join(Workspace.fresh(spark).root, "deliveries")
+    append_new_lines(root, base_versions(export), "base")
+    delivered = file_order(log)
+    mid = delivered.agg(F.percentile_approx(F.unix_micros("file_time"), 0.5)).first()[0]
+    early = F.coalesce(F.unix_micros(file_time("source_file")) <= F.lit(mid), F.lit(False))
+    first = delivered.orderBy("file_time", "source_file").limit(3).select("source_file")
+    for run, lines in (("batch-1", log.where(early)), ("batch-2", log.where(~early)),
+                       ("replay", log.join(F.broadcast(first), ["source_file"], "left_semi"))):
+        append_new_lines(root, accepted_updates(export, lines), run)
+    return read_deliveries(spark, root).select(*STATE_COLUMNS)
 
 
 # ---- periodic export of source changes ------------------------------------------
