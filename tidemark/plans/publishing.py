@@ -315,18 +315,19 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return files.read_parquet(spark, root, T.StructType([*VERSION_SCHEMA.fields, T.StructField(DELIVERED, _S)]))
 
 
-def append_new_lines(root: str, batch: DataFrame, run: str) -> int:
+def append_new_lines(root: str, batch: DataFrame, run: str, lines: DataFrame | None = None) -> int:
     """Append the batch's versions that are not stored yet; returns their number.
 
     Versions are stored by delivery day, and only the days of the batch are
     read: a batch costs the same however much is stored.  The line id
     (source_file, byte_offset) is unique per version, so the anti join shuffles
     evenly however skewed the keys are.  Every attempt writes partitions of its
-    own, so what earlier ones stored stays.
+    own, so what earlier ones stored stays.  Where the change lines that the batch
+    was made of are given, its days are taken from them, which spares making it twice.
     """
     batch = batch.select(*STORED_LAYOUT, delivery_day().alias(DELIVERED))
     if _exists(root):
-        days = [r[0] for r in batch.select(DELIVERED).distinct().collect()]
+        days = [r[0] for r in (batch if lines is None else lines).select(delivery_day()).distinct().collect()]
         stored = read_deliveries(batch.sparkSession, root).where(F.col(DELIVERED).isin(days) & F.col("source_file").isNotNull())
         batch = batch.join(stored.select("source_file", "byte_offset"), ["source_file", "byte_offset"], "left_anti")
     run = f"{run}-{uuid.uuid4().hex[:12]}"
@@ -357,7 +358,7 @@ def replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = delivered.orderBy("file_time", "source_file").limit(3).select("source_file")
     for run, lines in (("batch-1", log.where(early)), ("batch-2", log.where(~early)),
                        ("replay", log.join(F.broadcast(first), ["source_file"], "left_semi"))):
-        append_new_lines(root, accepted_updates(export, lines), run)
+        append_new_lines(root, accepted_updates(export, lines), run, lines)
     return read_deliveries(spark, root).select(*STATE_COLUMNS)
 
 
