@@ -1,6 +1,6 @@
 """Jobs that read the change log as a stream of arriving files.
 
-The lines of each day folder become a file in a landing folder.  The days up to
+The lines of each day folder arrive together in a landing folder.  The days up to
 the middle of the month are processed in one run; the stream then stops and a
 second run resumes from its checkpoint with the rest.
 """
@@ -21,10 +21,9 @@ FIRST_RUN_UNTIL = "2024-03-14"
 
 
 def land(log: DataFrame, landing: str) -> None:
-    """Append the lines as one file per day folder to ``landing``."""
-    day = folder_day("source_file")
-    log.repartition(day).sortWithinPartitions("source_file", "byte_offset") \
-        .write.mode("append").parquet(landing)
+    """Append the lines to ``landing``, by day folder; Spark splits a large day into several files."""
+    by_day = log.withColumn("_day", folder_day("source_file")).hint("rebalance", F.col("_day")).drop("_day")
+    by_day.sortWithinPartitions("source_file", "byte_offset").write.mode("append").parquet(landing)
 
 
 def _runs(spark: SparkSession, tables_dir: str, run) -> str:
