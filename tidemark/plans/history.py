@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.paths import file_time, folder_day
 from tidemark.operators import history as H
 from tidemark.operators.ordering import dedupe_lines, number_lines
+from tidemark.operators.population import last_per_day, tariff_moves
 from tidemark.operators.versions import VALID_OPS, change_versions, export_versions
 from tidemark.schema import KEY, PAYLOAD
 from tidemark.sources.tables import read_table
@@ -84,21 +85,10 @@ def tariff_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted, and their running total gives the population.
     """
     log = read_table(spark, tables_dir, "change_log")
-    version = F.struct("_src", "file_time", "source_file", "byte_offset", "op", "tariff").alias("v")
     start = F.lit("0001-01-01").cast("date")
-    export = export_versions(read_table(spark, tables_dir, "account_export")).select(KEY, start.alias("day"), version)
-    changes = change_versions(log, VALID_OPS).select(KEY, folder_day("source_file").alias("day"), version)
-    last = export.unionByName(changes.where("day IS NOT NULL")).groupBy(KEY, "day").agg(F.max("v").alias("v"))
-
-    so_far = Window.partitionBy(KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    state = last.select(KEY, "day", F.max("v").over(so_far).alias("v"))
-    live = F.when(F.col("v.op") != "D", F.struct("v.tariff"))
-    place = state.select(KEY, "day", live.alias("now"))
-    place = place.withColumn("before", F.lag("now").over(Window.partitionBy(KEY).orderBy("day")))
-    moved = place.where(~F.col("now").eqNullSafe(F.col("before")))
-    joined = moved.where("now IS NOT NULL").select("day", "now.tariff", F.lit(1).alias("j"), F.lit(0).alias("l"))
-    left = moved.where("before IS NOT NULL").select("day", "before.tariff", F.lit(0).alias("j"), F.lit(1).alias("l"))
-    moves = joined.unionByName(left).groupBy("day", "tariff").agg(F.sum("j").alias("n_joined"), F.sum("l").alias("n_left"))
+    export = export_versions(read_table(spark, tables_dir, "account_export")).withColumn("day", start)
+    changes = change_versions(log, VALID_OPS).withColumn("day", folder_day("source_file")).where("day IS NOT NULL")
+    moves = tariff_moves(last_per_day(export.unionByName(changes), "day"))
 
     days = log.select(folder_day("source_file").alias("day")).where("day IS NOT NULL").distinct()
     days = days.unionByName(days.limit(1).select(start.alias("day"))).agg(F.collect_set("day").alias("days"))
