@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.chunks import chunked, dealt, joined, pack, packed, unpack
-from tidemark.llm.graph import components
-from tidemark.llm.storage import written
 from tidemark.llm.textscan import LOWER, Rolling, Words, contains, mix, text_bytes
+from tidemark.operators.graph import components
+from tidemark.sources.tables import written
 
 SHINGLE_WORDS = 5
 #: Linked are documents that share at least this part of all their shingles, in percent.
@@ -31,6 +31,8 @@ GROUPS = 64
 LEAF_DOCS = 32
 #: Documents that one tree holds; larger clusters are split.
 TREE_DOCS = 8000
+#: Documents with equal sets of shingles are told their group in this many parts.
+SHARES = 64
 
 
 def _shingles(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +204,10 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     shared = counts.groupBy("bucket").applyInArrow(_shared, "chunk long, bucket int, codes binary, many binary")
     points = written(source.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
         _points(bits), "doc_id long, n_shingles long, same long, keys array<long>, shared binary"))
-    classes = points.where("n_shingles > 0").groupBy("same", "n_shingles").agg(F.min("doc_id").alias("first"))
+    # However many copies a text has, joins by its set see at most one row a share.
+    by_set, share = ["same", "n_shingles"], F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).alias("share")
+    shares = points.where("n_shingles > 0").groupBy(*by_set, share).agg(F.min("doc_id").alias("first"))
+    classes = shares.groupBy(*by_set).agg(F.min("first").alias("first"))
     rare = points.where("size(keys) > 0").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = written(rare.select("doc_id", F.explode("keys").alias("key")))
     leaders = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -210,8 +215,9 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     near = (rare.join(clusters.withColumnsRenamed({"node": "doc_id", "component": "cluster"}), "doc_id")
             .select("cluster", "doc_id", "n_shingles", "shared"))
     found = components(_all_links(near)).withColumnRenamed("node", "first")
-    ids = classes.join(found, "first", "left").select("same", "n_shingles", F.coalesce("component", "first").alias("component"))
-    return points.select("doc_id", "n_shingles", "same").join(ids, ["same", "n_shingles"], "left").select(
+    ids = classes.join(found, "first", "left").select(*by_set, F.coalesce("component", "first").alias("component"))
+    ids = shares.drop("first").join(ids, by_set)
+    return points.select("doc_id", *by_set, share).join(ids, [*by_set, "share"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
