@@ -161,8 +161,12 @@ def _groups(table: pa.Table) -> pa.Table:
 
 
 def _links(points: DataFrame, *tree: str) -> DataFrame:
-    """Edges from each document to the first of its group, within every tree."""
-    return points.groupBy(*tree).applyInArrow(_groups, "a long, b long")
+    """Edges from each document to the first of its group, within every tree.
+
+    Rows are dealt by tree first; else the trees of a large cluster would stay in the
+    task that a join by cluster brought them to.
+    """
+    return points.repartition(*tree).groupBy(*tree).applyInArrow(_groups, "a long, b long")
 
 
 def _all_links(points: DataFrame) -> DataFrame:
