@@ -85,3 +85,16 @@ def test_change_files_keep_every_line_and_value(spark, tmp_path):
     for file in {r[0] for r in rows}:
         got = [r.notes for r in sorted((r for r in back if r.source_file == file), key=lambda r: r.byte_offset)]
         assert got == [text for _, _, text in sorted((r for r in rows if r[0] == file), key=lambda r: r[1])]
+
+
+def test_key_folders_keep_every_key_and_value(spark, tmp_path):
+    keys = ["a", "", " a ", "a/b=c%", "é", "\n", "__x", "5%"] + [f"k{i}" for i in range(30)]
+    rows = [(i, k, None if i % 3 else "") for i, k in enumerate(keys * 2 + ["a"] * 5)]
+    df = spark.createDataFrame(rows, "n int, k string, v string").withColumn("t", F.timestamp_micros(F.col("n") + 7)).withColumn("d", F.col("n").cast("decimal(12,2)"))
+    files.write_key_folders(df, str(tmp_path), "k", 3)
+    back = files.read_key_folders(spark, str(tmp_path), df.schema)
+    assert back.schema == df.schema and sorted(back.collect()) == sorted(df.collect())
+    assert sorted(os.listdir(tmp_path / "k=a")) == ["part-00000.parquet", "part-00001.parquet", "part-00002.parquet"]
+    # The folders are also a partitioned table, in which an empty key is null.
+    as_table = spark.read.schema(df.schema).parquet(str(tmp_path))
+    assert sorted((r.n, r.k or "") for r in as_table.collect()) == sorted((n, k) for n, k, _ in rows)
