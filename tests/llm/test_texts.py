@@ -132,6 +132,15 @@ def test_toxicity_learns_all_words_with_evidence(spark):
     assert len(model.words) >= len(bad)
 
 
+def test_toxicity_learns_from_all_labels(spark):
+    """No word tells these texts apart, so each gets the share of toxic ones among all that have labels to learn from."""
+    n = 26_000
+    docs = spark.range(n).selectExpr("id doc_id", "'a tree' text")
+    model = fit_toxicity(docs, spark.range(n).selectExpr("id doc_id", "int(id % 5 = 0) toxic"))
+    learnt = [i for i in range(n) if zlib.crc32(str(i).encode()) % 5]
+    assert model.rest == (sum(i % 5 == 0 for i in learnt) + 1) / (len(learnt) + 3)
+
+
 def test_fingerprints(spark):
     long = " ".join(f"w{i}" for i in range(2000))
     rows = [(10, long, "", ""), (20, long, "", ""), (30, " ".join(f"v{i}" for i in range(50)), "", ""), (40, None, "", ""), (50, "a", "", "")]

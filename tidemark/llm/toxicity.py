@@ -28,8 +28,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tidemark.llm.textscan import LOWER, Words, byte_hashes, contains, pieces, text_bytes, word_table
 from tidemark.sources.tables import written
 
-#: Labelled documents that the classifier is fitted on, at most.
-LABELLED_DOCS = 20_000
 #: One of so many documents is held out from the labels.
 FOLDS = 5
 #: Evidence (a log-likelihood ratio) that a word needs to be chosen.
@@ -273,22 +271,19 @@ def _chosen(names: np.ndarray, bad: np.ndarray, good: np.ndarray, n_toxic: int,
     return names[best], bad[best] / (bad[best] + good[best] + 1)
 
 
-def _different(sketches: list[np.ndarray]) -> np.ndarray:
-    """Documents that share none of their least shingles with one before them."""
-    owner = np.repeat(np.arange(len(sketches)), [len(x) for x in sketches])
-    _, first, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *sketches]), return_index=True, return_inverse=True)
-    new = np.ones(len(sketches), dtype=bool)
-    new[owner[owner[first][which] < owner]] = False
-    return new
+def _copies(rows: DataFrame) -> DataFrame:
+    """The ``row`` of every text that shares one of its least shingles with a text before it."""
+    shingles = rows.select("row", F.explode("sketch").alias("shingle"))
+    first = shingles.groupBy("shingle").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return shingles.join(first, "shingle").where("first < row").select("row").distinct()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABELLED_DOCS) -> Toxicity:
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) which words tell toxic texts.
 
-    At most ``labelled_docs`` labels are used, chosen by a hash of the id, and none
-    whose id as text has a CRC-32 divisible by five.  Letter pairs are counted in all
-    documents.  Null labels are ignored.  With labels of one kind or none, every text
-    gets the same score, below one half.
+    All labels are used but those whose id as text has a CRC-32 divisible by five.
+    Letter pairs are counted in all documents.  Null labels are ignored.  With labels of
+    one kind or none, every text gets the same score, below one half.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = texts.select("text").mapInArrow(_letter_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
@@ -299,8 +294,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABELL
     pairs = np.log(pairs / pairs.sum(axis=1, keepdims=True))
 
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS != 0
-    sample = (labels.where(learn & F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(labelled_docs))
+    known_labels = labels.where(learn & F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
 
     def features(batches):
         for batch in pieces(batches):
@@ -311,24 +305,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABELL
             words = Words(*text_bytes(batch["text"]))
             start, shingles = words.windows(5)
             shingles = np.split(shingles, np.searchsorted(words.text[start], np.arange(1, len(batch))))
-            least = [np.unique(x)[:SKETCH].tobytes() for x in shingles]
+            least = [np.unique(x)[:SKETCH].view(np.int64) for x in shingles]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["toxic"], pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
-                                              pa.array(long, pa.list_(pa.int64())), pa.array(least, pa.binary())], ["row", "toxic", "words", "sizes", "sketch"])
-
-    rows = written(texts.join(F.broadcast(sample), "doc_id").select(F.monotonically_increasing_id().alias("row"), "text", "toxic")
-                   .mapInArrow(features, "row long, toxic int, words array<long>, sizes array<long>, sketch binary"))
-    sketches = rows.select("row", "toxic", "sketch").toArrow().sort_by("row")
-    new = _different([np.frombuffer(x, np.uint64) for x in sketches["sketch"].to_pylist()])
-    toxic = sketches["toxic"].to_numpy()[new] == 1
-    copies = docs.sparkSession.createDataFrame(pd.DataFrame({"row": sketches["row"].to_numpy()[~new]}), "row long")
-    rows = rows.join(F.broadcast(copies), "row", "left_anti").select("toxic", "words", "sizes")
+                                              pa.array(long, pa.list_(pa.int64())), pa.array(least, pa.list_(pa.int64()))], ["row", "toxic", "words", "sizes", "sketch"])
+
+    rows = written(texts.join(known_labels, "doc_id").select(F.monotonically_increasing_id().alias("row"), "text", "toxic")
+                   .mapInArrow(features, "row long, toxic int, words array<long>, sizes array<long>, sketch array<long>"))
+    rows = rows.join(written(_copies(rows)), "row", "left_anti").select("toxic", "words", "sizes")
+    n_toxic, n_clean = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     # A word of one text alone has too little evidence and says nothing of how common it is.
     counts = (rows.select("toxic", F.explode(F.arrays_zip("words", "sizes")).alias("word")).groupBy("word.words")
               .agg(F.sum("toxic").alias("bad"), F.count("*").alias("seen"), F.max("word.sizes").alias("size")).where("seen > 1").toArrow())
     known, bad, seen, sizes = (counts[name].to_numpy() for name in ("words", "bad", "seen", "size"))
     order = np.argsort(known.view(np.uint64))
     known, bad, seen, sizes = known.view(np.uint64)[order], bad[order], seen[order], sizes[order]
-    chosen, shares = _chosen(known, bad, seen - bad, int(toxic.sum()), int((~toxic).sum()))
+    chosen, shares = _chosen(known, bad, seen - bad, n_toxic, n_clean)
 
     def untold(batches):
         for batch in batches:
