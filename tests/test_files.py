@@ -1,11 +1,14 @@
 """Raw change files and CSV round trips, on small files written by the test."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tidemark.schema import RAW_CHANGE_SCHEMA
+from tidemark.plans import storage
+from tidemark.schema import EXPORT_SCHEMA, RAW_CHANGE_SCHEMA
 from tidemark.sources import files
+from tidemark.sources.tables import table_path
 
 
 def _line(i, name):
@@ -98,3 +101,17 @@ def test_key_folders_keep_every_key_and_value(spark, tmp_path):
     # The folders are also a partitioned table, in which an empty key is null.
     as_table = spark.read.schema(df.schema).parquet(str(tmp_path))
     assert sorted((r.n, r.k or "") for r in as_table.collect()) == sorted((n, k) for n, k, _ in rows)
+
+
+def test_a_loaded_snapshot_keeps_each_key_and_typed_value(spark, tmp_path):
+    """The accounts are made up for the test."""
+    rows = [(k, k, "1.50" if k else "n/a") for k in ("K1", "", " k/2 ")]
+    known = spark.createDataFrame(rows, "account_id string, full_name string, credit_limit string")
+    export = known.select(*[f.name if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in EXPORT_SCHEMA])
+    export.write.parquet(table_path(str(tmp_path), "account_export"))
+    mapped = [(i, "account_export", c, c, "decimal(12,2)" if c == "credit_limit" else "string") for i, c in enumerate(["account_id", "full_name", "fax", "credit_limit"])]
+    spark.createDataFrame(mapped, "position int, table_name string, src_name string, dst_name string, dst_type string").write.parquet(
+        table_path(str(tmp_path), "column_mappings"))
+    got = storage.load_snapshot(spark, str(tmp_path))
+    assert got.columns == ["account_id", "full_name", "credit_limit"]
+    assert sorted(map(tuple, got.collect())) == sorted((k, k, Decimal("1.50") if k else None) for k, _, _ in rows)
