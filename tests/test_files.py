@@ -115,3 +115,11 @@ def test_a_loaded_snapshot_keeps_each_key_and_typed_value(spark, tmp_path):
     got = storage.load_snapshot(spark, str(tmp_path))
     assert got.columns == ["account_id", "full_name", "credit_limit"]
     assert sorted(map(tuple, got.collect())) == sorted((k, k, Decimal("1.50") if k else None) for k, _, _ in rows)
+
+
+def test_key_folders_are_written_by_several_tasks(spark, tmp_path):
+    """However few bytes the rows have, as many small files take long."""
+    df = spark.range(200).select(F.col("id").cast("string").alias("k"))
+    files.write_key_folders(df, str(tmp_path), "k", 10)
+    parts = spark.read.parquet(str(tmp_path / files.FILE_LIST)).select(F.input_file_name()).distinct().count()
+    assert parts == max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
