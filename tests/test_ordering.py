@@ -45,6 +45,14 @@ def test_number_lines_matches_row_number(spark, block):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
+@pytest.mark.parametrize("block", [64, 1 << 26])
+def test_number_lines_keeps_one_of_each_copy(spark, block):
+    lines = _lines(spark)
+    lines = lines.unionByName(lines.where("byte_offset % 300 = 0"))
+    got, want = number_lines(lines, block_bytes=block, copies=True), number_lines(dedupe_lines(lines), block_bytes=block)
+    assert sorted(got.collect(), key=repr) == sorted(want.select(got.columns).collect(), key=repr)
+
+
 @pytest.mark.parametrize("block", [64, 1000, 1 << 26])
 def test_sequence_versions_matches_plain_windows(spark, block):
     lines = dedupe_lines(_lines(spark)).withColumn("_src", F.lit(1)).withColumn(

@@ -65,10 +65,13 @@ def exclusive_prefix_sum(df: DataFrame, value: str, order: Sequence[str],
 
 
 def number_lines(lines: DataFrame, global_seq: bool = False,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                 block_bytes: int = BLOCK_BYTES, copies: bool = False) -> DataFrame:
     """Number distinct lines by position: ``new_id`` within the file, ``seq`` overall.
 
-    ``lines`` must hold one row per (source_file, byte_offset).  ``new_id`` is
+    ``lines`` must hold one row per (source_file, byte_offset), or may hold copies of
+    lines with ``copies``, which keeps one of each.  Copies then go in the sort that the
+    numbers need anyway, so that whole lines are shuffled once, and no task holds its
+    share of the input to compare them.  ``new_id`` is
     the 0-based rank of byte_offset within source_file.  With ``global_seq``
     also ``file_time`` and ``seq``, the 0-based rank in change order over all
     lines, are added.
@@ -77,9 +80,15 @@ def number_lines(lines: DataFrame, global_seq: bool = False,
     blocks per file, files per day and days overall, so no task ever holds more
     than one block of one file.
     """
-    ranked = (lines.withColumn("_blk", block_of("byte_offset", block_bytes))
-              .withColumn("_r", F.row_number().over(
-                  Window.partitionBy("source_file", "_blk").orderBy("byte_offset")) - 1))
+    in_block = Window.partitionBy("source_file", "_blk").orderBy("byte_offset")
+    ranked = lines.withColumn("_blk", block_of("byte_offset", block_bytes))
+    if copies:
+        in_block = in_block.orderBy("byte_offset", *[c for c in lines.columns if c not in ("source_file", "byte_offset")])
+        ranked = (ranked.select("*", (F.dense_rank().over(in_block) - 1).alias("_r"),
+                                (F.row_number().over(in_block) > F.rank().over(in_block)).alias("_copy"))
+                  .where(~F.col("_copy")).drop("_copy"))
+    else:
+        ranked = ranked.withColumn("_r", F.row_number().over(in_block) - 1)
     blocks = ranked.groupBy("source_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
     blocks = exclusive_prefix_sum(blocks, "_n", ["_blk"], ["source_file"], "_blk_off")
     if global_seq:

@@ -94,7 +94,7 @@ def accepted_updates(export: DataFrame, lines: DataFrame) -> DataFrame:
     Every line of a file is numbered before filtering, so ``new_id`` is the
     line's position among all lines of its file.
     """
-    numbered = number_lines(dedupe_lines(lines))
+    numbered = number_lines(lines, copies=True)
     updates = numbered.where((F.col("op") == "U") & F.col(KEY).isNotNull())
     return known_only(updates, export, KEY)
 
