@@ -3,6 +3,7 @@
 import os
 from decimal import Decimal
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tidemark.plans import storage
@@ -88,6 +89,9 @@ def test_change_files_keep_every_line_and_value(spark, tmp_path):
     for file in {r[0] for r in rows}:
         got = [r.notes for r in sorted((r for r in back if r.source_file == file), key=lambda r: r.byte_offset)]
         assert got == [text for _, _, text in sorted((r for r in rows if r[0] == file), key=lambda r: r[1])]
+    in_place = files.read_change_files(spark, str(tmp_path), position=None)
+    assert "Exchange" not in in_place._jdf.queryExecution().executedPlan().toString()
+    assert sorted(in_place.collect(), key=repr) == sorted((Row(**{n: v for n, v in r.asDict().items() if n != "byte_offset"}) for r in back), key=repr)
 
 
 def test_key_folders_keep_every_key_and_value(spark, tmp_path):

@@ -114,7 +114,7 @@ def date_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequenced(log: DataFrame) -> DataFrame:
     """Distinct lines numbered within their file, with date partitions."""
-    return with_date_parts(number_lines(dedupe_lines(log))).select(*SEQUENCED_COLUMNS)
+    return with_date_parts(number_lines(log, copies=True)).select(*SEQUENCED_COLUMNS)
 
 
 def write_sequenced(df: DataFrame, path: str) -> None:

@@ -220,7 +220,7 @@ def write_change_files(lines: DataFrame, root: str, schema: T.StructType = RAW_C
 
 
 def read_change_files(spark: SparkSession, root: str, schema: T.StructType = RAW_CHANGE_SCHEMA,
-                      position: str = "byte_offset") -> DataFrame:
+                      position: str | None = "byte_offset") -> DataFrame:
     """Every line of every change file below ``root``, parsed with ``schema``.
 
     Folders are read recursively and the first line of a file is data.
@@ -228,6 +228,7 @@ def read_change_files(spark: SparkSession, root: str, schema: T.StructType = RAW
     the line's byte position, from the file split each line was read in
     (``_metadata.file_block_start``) plus the bytes of earlier lines of that
     split, so files split across tasks are numbered without a per-file task.
+    That shuffles all lines; without a name they are read in place, and have no position.
     Lines are split on ``\\n`` only; a ``\\r`` stays part of its line.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
@@ -235,6 +236,12 @@ def read_change_files(spark: SparkSession, root: str, schema: T.StructType = RAW
            .select("value", F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_blk"),
                    F.monotonically_increasing_id().alias("_pos")))
+    prefix = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _escape_root(prefix), "").alias("source_file")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = F.from_csv(F.col("value"), ddl, {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE"}).alias("_r")
+    if position is None:
+        return raw.where(F.col("value") != "").select(parsed, rel).select(*_as_written(schema, "_r."), "source_file")
     raw = raw.withColumn("_len", F.octet_length("value") + 1)
     in_block = Window.partitionBy("_path", "_blk").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -244,12 +251,8 @@ def read_change_files(spark: SparkSession, root: str, schema: T.StructType = RAW
     # start; the bytes before it belong to the previous split's last line.
     blocks = exclusive_prefix_sum(blocks, "_bytes", ["_blk"], ["_path"], "_start")
     lines = raw.join(blocks.select("_path", "_blk", "_start"), ["_path", "_blk"])
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _escape_root(prefix), "")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = F.from_csv(F.col("value"), ddl, {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE"})
     out = (lines.where(F.col("value") != "")
-           .select(parsed.alias("_r"), rel.alias("source_file"),
+           .select(parsed, rel,
                    (F.col("_start") + F.col("_in")).cast("bigint").alias("_at")))
     return out.select(*_as_written(schema, "_r."), "source_file", F.col("_at").alias(position))
 
