@@ -8,8 +8,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.llm import warc
+from tidemark.llm import toxicity, warc
 from tidemark.llm.contamination import find_benchmark_passages
 from tidemark.llm.fingerprints import edited_fingerprints
 from tidemark.llm.language_model import score_texts
@@ -105,6 +106,21 @@ def test_toxicity_sees_through_disguise(spark):
     assert {r.toxicity < 0.5 for r in with_toxicity(docs, blank).collect()} == {True}
 
 
+def test_texts_are_shuffled_to_very_many_labels_only(spark, monkeypatch):
+    texts = spark.range(9).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    labels = spark.range(4).select((F.col("id") * 3).alias("doc_id"), F.lit(1).alias("toxic"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for most, join in ((4, "BroadcastHashJoin"), (3, "SortMergeJoin")):
+            monkeypatch.setattr(toxicity, "SENT_LABELS", most)
+            found = toxicity._labelled(texts, labels)
+            assert join in found._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.doc_id for r in found.collect()) == [0, 3, 6]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_toxicity_finds_words_among_single_letters_and_signs(spark):
     """The insults are mild or made-up words."""
     draw = random.Random(11)

@@ -34,6 +34,8 @@ FOLDS = 5
 EVIDENCE = 30.0
 #: Least shingles by which near copies among the labelled texts are known.
 SKETCH = 8
+#: Up to so many labels, of an id and a number each, go to the texts; beyond, both are shuffled.
+SENT_LABELS = 1_000_000
 #: Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "<": "c", "{": "c", "#": "h"}
@@ -278,6 +280,11 @@ def _copies(rows: DataFrame) -> DataFrame:
     return shingles.join(first, "shingle").where("first < row").select("row").distinct()
 
 
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts that have a label, with it; labels are narrow, so that few of them spare shuffling the texts."""
+    return texts.join(F.broadcast(labels) if labels.count() <= SENT_LABELS else labels, "doc_id")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) which words tell toxic texts.
 
@@ -309,7 +316,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
             yield pa.RecordBatch.from_arrays([batch["row"], batch["toxic"], pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
                                               pa.array(long, pa.list_(pa.int64())), pa.array(least, pa.list_(pa.int64()))], ["row", "toxic", "words", "sizes", "sketch"])
 
-    rows = written(texts.join(known_labels, "doc_id").select(F.monotonically_increasing_id().alias("row"), "text", "toxic")
+    rows = written(_labelled(texts, known_labels).select(F.monotonically_increasing_id().alias("row"), "text", "toxic")
                    .mapInArrow(features, "row long, toxic int, words array<long>, sizes array<long>, sketch array<long>"))
     rows = rows.join(written(_copies(rows)), "row", "left_anti").select("toxic", "words", "sizes")
     n_toxic, n_clean = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
