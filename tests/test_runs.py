@@ -48,6 +48,18 @@ def test_late_files_do_not_replace_newer_changes(spark, deployed):
     assert report(spark, workspace) == [("2024-03-01", 1, 0, 1, 1), ("2024-03-02", 1, 0, 1, 1), ("2024-03-03", 1, 1, 2, 1)]
 
 
+def test_runs_write_changed_accounts_until_these_are_as_many_as_all(spark, deployed, tmp_path):
+    workspace, run = deployed
+    stored = lambda: sorted(spark.read.parquet(str(f)).count() for f in (tmp_path / "workspace" / "snapshots").iterdir())
+    seen = [stored()]
+    for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
+        run(day)
+        seen.append(stored())
+    # The third run writes both accounts; what the second left stays for its readers.
+    assert seen == [[2], [1, 2], [1, 1, 2], [1, 1, 2, 2]]
+    assert emails(spark, workspace) == {"K1": "1b", "K2": "2"}
+
+
 def test_a_run_that_stopped_is_run_again(spark, deployed, monkeypatch):
     workspace, run = deployed
     run("2024-03-01")

@@ -2,13 +2,15 @@
 
 A run takes change files that no run before took, appends their accepted updates as
 versions, compacts these with the state before to one version per account, and publishes
-that.  Folders of a workspace:
+that.  Accounts that a run left alone are not written again: the state is a snapshot and,
+above it, the accounts that each later run changed.  Once these are as many as all accounts,
+a run writes a whole snapshot.  Folders of a workspace:
 
 * ``sequenced/``: the numbered change lines of daily runs, by day folder;
 * ``bookmarks/run=<run>/``: the files that a run took;
 * ``versions/run=<run>/``: the updates that it accepted;
-* ``snapshots/``: the state after each run, one row per account;
-* ``commits/``: one small file per run, with its counts and the name of its snapshot.
+* ``snapshots/``: whole states, and the accounts that one run changed;
+* ``commits/``: one small file per run, with its counts and the names of what makes up its state.
 
 The commit file is written last, by a move, and makes everything else of its run count at
 once: readers find the newest state through it, and bookmarks without it are void.  A run
@@ -56,15 +58,26 @@ def _run_of(commit: str) -> str:
     return commit.split("_", 1)[1].removesuffix(".json")
 
 
-def _snapshot_of(workspace: str, commit: str) -> str:
+def _committed(workspace: str, commit: str) -> dict:
+    """What a commit file holds, and in ``folders`` those of its state: a whole one first, then changes to it."""
     fs, base = P._fs(_folder(workspace, "commits"))
     with fs.open_input_stream(f"{base}/{commit}") as found:
-        return _folder(workspace, "snapshots", json.loads(found.read())["snapshot"])
+        held = {"changes": [], "accounts": 0, "changed": 0} | json.loads(found.read())
+    return held | {"folders": [_folder(workspace, "snapshots", name) for name in (held["snapshot"], *held["changes"])]}
+
+
+def _ordered(versions: DataFrame) -> DataFrame:
+    """Stored versions with the columns that order them."""
+    return versions.select("*", F.col("source_file").isNotNull().alias("_src"), file_time("source_file").alias("file_time"))
 
 
 def published_state(spark: SparkSession, workspace: str) -> DataFrame:
     """One row per account: its newest version after the last committed run."""
-    return spark.read.parquet(_snapshot_of(workspace, committed_runs(workspace)[-1])).select(*STATE_COLUMNS)
+    folders = _committed(workspace, committed_runs(workspace)[-1])["folders"]
+    state = spark.read.parquet(*folders)
+    if len(folders) > 1:
+        state = latest_per_key(_ordered(state), KEY, VERSION_ORDER, PAYLOAD)
+    return state.select(*STATE_COLUMNS)
 
 
 def run_report(spark: SparkSession, workspace: str) -> DataFrame:
@@ -80,8 +93,8 @@ def start_workspace(workspace: str, state: DataFrame) -> None:
     """Make ``state`` (one row per account that updates may change) what the first run builds on."""
     if committed_runs(workspace):
         raise ValueError(f"a workspace that has runs already: {workspace}")
-    snapshot = P.write_snapshot(state.select(*STATE_COLUMNS), _folder(workspace, "snapshots"))
-    _commit(workspace, "start", snapshot)
+    snapshot, counts = _write_state(workspace, state, accounts=F.count("*"))
+    _commit(workspace, "start", snapshot, **counts)
 
 
 def _counted(rows: DataFrame, write, **counts: Column) -> dict[str, int]:
@@ -91,6 +104,13 @@ def _counted(rows: DataFrame, write, **counts: Column) -> dict[str, int]:
     return seen.get
 
 
+def _write_state(workspace: str, rows: DataFrame, **counts: Column) -> tuple[str, dict[str, int]]:
+    """Write a state, or changes to one; returns the folder's name and the counts."""
+    names = []
+    counted = _counted(rows, lambda seen: names.append(P.write_snapshot(seen.select(*STATE_COLUMNS), _folder(workspace, "snapshots"))), **counts)
+    return names[0], counted
+
+
 def run_files(spark: SparkSession, workspace: str, run: str, taken: DataFrame, log: DataFrame) -> None:
     """One run over the files ``taken`` (column ``source_file``), named by its day.
 
@@ -107,22 +127,30 @@ def run_files(spark: SparkSession, workspace: str, run: str, taken: DataFrame, l
     late = F.count_if((F.col("day") != "") & (F.col("day") < run))
     n_files, n_late, days = taken.agg(F.count("*"), late, F.collect_set("day")).first()
 
-    state = published_state(spark, workspace)
+    last = _committed(workspace, before[-1])
+    accounts = spark.read.parquet(last["folders"][0])
     lines = log.where(storage.log_day().isin(days)).join(taken.select("source_file"), "source_file", "left_semi")
-    updates = known_only(L.filter_op(dedupe_lines(lines)), state, KEY).select(*STATE_COLUMNS, "commit_ts")
+    updates = known_only(L.filter_op(dedupe_lines(lines)), accounts, KEY).select(*STATE_COLUMNS, "commit_ts")
     counts = _counted(updates, lambda rows: files.write_parquet(rows, part("versions")), n_versions=F.count("*"))
 
-    versions = state.withColumn("_new", F.lit(False)).unionByName(
-        spark.read.schema(updates.schema).parquet(part("versions")).select(*STATE_COLUMNS, F.lit(True).alias("_new")))
-    versions = versions.select("*", F.col("source_file").isNotNull().alias("_src"), file_time("source_file").alias("file_time"))
+    whole = last["changed"] >= last["accounts"]
+    state = spark.read.parquet(*last["folders"])
+    if not whole:
+        # Which line a row came from is enough to tell whether an update is newer.
+        state = state.select(KEY, "source_file", "byte_offset")
+    versions = spark.read.schema(updates.schema).parquet(part("versions")).select(*STATE_COLUMNS, F.lit(True).alias("_new"))
+    versions = _ordered(versions.unionByName(state.withColumn("_new", F.lit(False)), allowMissingColumns=True))
     newest = latest_per_key(versions, KEY, VERSION_ORDER, [*PAYLOAD, "_new"])
-    written = []
-    counts |= _counted(newest, lambda rows: written.append(P.write_snapshot(rows.select(*STATE_COLUMNS), _folder(workspace, "snapshots"))),
-                       n_replaced=F.count_if("_new"))
+    written, found = _write_state(workspace, newest if whole else newest.where("_new"), n_rows=F.count("*"), n_replaced=F.count_if("_new"))
+    if whole:
+        stored = {"snapshot": written, "accounts": found["n_rows"]}
+    else:
+        stored = {"snapshot": last["snapshot"], "changes": [*last["changes"], written], "accounts": last["accounts"], "changed": last["changed"] + found["n_rows"]}
     P._WRITTEN.add(part("versions"))
-    _commit(workspace, run, written[0], run_day=run, n_files=n_files, n_late_files=n_late, **counts)
+    _commit(workspace, run, **stored, run_day=run, n_files=n_files, n_late_files=n_late, n_replaced=found["n_replaced"], **counts)
     # The newest version of each account is in the new state.  Readers may still use the state before.
-    P.remove_written(part("versions"), *(_snapshot_of(workspace, c) for c in before[-2:-1]))
+    older = [folder for commit in before[-2:-1] for folder in _committed(workspace, commit)["folders"]]
+    P.remove_written(part("versions"), *(folder for folder in older if folder not in last["folders"]))
 
 
 def run_arrivals(spark: SparkSession, workspace: str, day: str, log: DataFrame, arrivals: DataFrame) -> None:
