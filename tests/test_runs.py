@@ -48,7 +48,8 @@ def test_late_files_do_not_replace_newer_changes(spark, deployed):
     assert report(spark, workspace) == [("2024-03-01", 1, 0, 1, 1), ("2024-03-02", 1, 0, 1, 1), ("2024-03-03", 1, 1, 2, 1)]
 
 
-def test_runs_write_changed_accounts_until_these_are_as_many_as_all(spark, deployed, tmp_path):
+def test_runs_write_changed_accounts_until_these_are_as_many_as_all(spark, deployed, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "CHANGES_KEPT", 1)
     workspace, run = deployed
     stored = lambda: sorted(spark.read.parquet(str(f)).count() for f in (tmp_path / "workspace" / "snapshots").iterdir())
     seen = [stored()]

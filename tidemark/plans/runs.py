@@ -3,8 +3,8 @@
 A run takes change files that no run before took, appends their accepted updates as
 versions, compacts these with the state before to one version per account, and publishes
 that.  Accounts that a run left alone are not written again: the state is a snapshot and,
-above it, the accounts that each later run changed.  Once these are as many as all accounts,
-a run writes a whole snapshot.  Folders of a workspace:
+above it, the accounts that each later run changed.  Once these are ``CHANGES_KEPT`` times as
+many as all accounts, a run writes a whole snapshot.  Folders of a workspace:
 
 * ``sequenced/``: the numbered change lines of daily runs, by day folder;
 * ``bookmarks/run=<run>/``: the files that a run took;
@@ -39,6 +39,8 @@ from tidemark.sources import files
 from tidemark.sources.tables import read_table
 
 RUN_DAY = "2024-03-15"
+# Changed accounts stored above a whole state, as a multiple of all accounts, before it is written anew.
+CHANGES_KEPT = 2
 REPORT = "run_day date, n_files bigint, n_late_files bigint, n_versions bigint, n_replaced bigint"
 
 
@@ -133,11 +135,11 @@ def run_files(spark: SparkSession, workspace: str, run: str, taken: DataFrame, l
     updates = known_only(L.filter_op(dedupe_lines(lines)), accounts, KEY).select(*STATE_COLUMNS, "commit_ts")
     counts = _counted(updates, lambda rows: files.write_parquet(rows, part("versions")), n_versions=F.count("*"))
 
-    whole = last["changed"] >= last["accounts"]
+    whole = last["changed"] >= CHANGES_KEPT * last["accounts"]
     state = spark.read.parquet(*last["folders"])
     if not whole:
-        # Which line a row came from is enough to tell whether an update is newer.
-        state = state.select(KEY, "source_file", "byte_offset")
+        # Which line a row came from is enough to tell whether an update is newer.  Any is newer than an exported row.
+        state = state.where(F.col("source_file").isNotNull()).select(KEY, "source_file", "byte_offset")
     versions = spark.read.schema(updates.schema).parquet(part("versions")).select(*STATE_COLUMNS, F.lit(True).alias("_new"))
     versions = _ordered(versions.unionByName(state.withColumn("_new", F.lit(False)), allowMissingColumns=True))
     newest = latest_per_key(versions, KEY, VERSION_ORDER, [*PAYLOAD, "_new"])
