@@ -28,6 +28,12 @@ def test_no_generation_of_the_log_keeps_erased_values(spark, tmp_path):
     assert sorted(publishing.read_published(spark, root).collect(), key=str) == sorted(left, key=str)
 
 
+def test_lines_are_not_sorted_by_account_to_erase_some(spark):
+    log = spark.createDataFrame([change("I", "K1", "a@x", "cdc/2024/03/01/a.csv", n) for n in range(9)], CHANGE_SCHEMA)
+    plan = corrections.erased(log, "2024-03-02 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Aggregate" not in plan
+
+
 def test_files_also_delivered_at_another_time_are_not_faulty(spark):
     paths = [("landing/accounts/2024/03/15/10/d1-a", "a"), ("landing/accounts/2024/03/15/12/d1-b", "b"), ("landing/accounts/2024/03/17/00/d2-b", "b"),
              ("landing/accounts/2024/03/16/d1-c", "c"), ("landing/accounts/2024/03/15/09/d1-d", "d"), ("elsewhere/e", "e")]

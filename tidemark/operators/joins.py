@@ -17,7 +17,9 @@ def known_only(big: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def flag_known(big: DataFrame, keys: DataFrame, on: str, flag: str = "_known") -> DataFrame:
-    """Add boolean ``flag``: whether ``big.on`` appears among ``keys.on``."""
+    """Add boolean ``flag``: whether ``big.on`` appears among ``keys.on``.
+
+    With the hint ``shuffle_hash`` on many ``keys``, no task sorts the rows of a frequent key."""
     marks = keys.select(on).distinct().withColumn(flag, F.lit(True))
     return (big.join(marks, [on], "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))

@@ -52,7 +52,7 @@ def existing_keys_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines not applied in update-only mode, with the reason."""
     lines = dedupe_lines(_log(spark, tables_dir).select("op", KEY, "source_file", "byte_offset"))
-    flagged = flag_known(lines, _export(spark, tables_dir), KEY)
+    flagged = flag_known(lines, _export(spark, tables_dir).hint("shuffle_hash"), KEY)
     return (flagged.withColumn("reason", L.update_only_reject_reason())
             .where(F.col("reason").isNotNull())
             .select(KEY, "op", "source_file", "byte_offset", "reason"))

@@ -16,7 +16,7 @@ from tidemark.plans.state import utc
 from tidemark.schema import CHANGE_COLUMNS, DATE_PARTS, KEY, PAYLOAD
 from tidemark.session import new_work_dir
 from tidemark.sources import files
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, written
 
 FAULTY_SINCE, FAULTY_UNTIL = "2024-03-15 00", "2024-03-16 11"
 DELETED_BY = "2024-03-15 00:00:00"
@@ -72,11 +72,14 @@ def rollback_delivery(spark: SparkSession, tables_dir: str, since: str = FAULTY_
 def erased(log: DataFrame, deleted_by: str) -> DataFrame:
     """All change lines, without the personal data of accounts deleted by a time and not revived since.
 
-    Spellings of a key that differ in case or in spaces around it are one account."""
+    Spellings of a key that differ in case or in spaces around it are one account.  The keys
+    to erase are written first and then hashed, so that lines pass by them unsorted and Spark
+    can split the lines of a frequent account over tasks."""
     rows = log.withColumn("_key", F.translate(F.trim(KEY), ascii_lowercase, ascii_uppercase))
     last = latest_per_key(change_versions(rows, payload=[], key="_key"), "_key", VERSION_ORDER, ["op"])
-    rows = flag_known(rows, last.where((F.col("op") == "D") & (F.col("file_time") <= utc(deleted_by))), "_key", "_due")
-    return rows.select(*[F.when(~F.col("_due"), F.col(c)).alias(c) if c in PERSONAL else c for c in log.columns])
+    due = written(last.where((F.col("op") == "D") & (F.col("file_time") <= utc(deleted_by))).select("_key", F.lit(True).alias("_due")))
+    rows = rows.join(due.hint("shuffle_hash"), "_key", "left")
+    return rows.select(*[F.when(F.col("_due").isNull(), F.col(c)).alias(c) if c in PERSONAL else c for c in log.columns])
 
 
 def erase_stored_log(spark: SparkSession, root: str, deleted_by: str) -> list[str]:
